@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vireo.operators.indexing import running_sum
 from vireo.operators.setjoin import similarity_join, token_sets
-from vireo.session import checkpoint_root
+from vireo.session import reliable
 
 
 def cooccurrence_edges(df: DataFrame, node: str, via: str, min_shared: int = 7) -> DataFrame:
@@ -40,8 +40,7 @@ def adjacency(edges: DataFrame, extra: list[str] | None = None) -> DataFrame:
 
 
 def _reliable(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    return reliable(df)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

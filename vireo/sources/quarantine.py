@@ -32,13 +32,15 @@ def reason_column(rules: list[tuple[str, Column]]) -> Column:
     return expr
 
 
-def split_and_write(df: DataFrame, rules: list[tuple[str, Column]], out_dir: str) -> LoadResult:
+def split_and_write(df: DataFrame, rules: list[tuple[str, Column]], out_dir: str,
+                    helper_cols: tuple[str, ...] = ()) -> LoadResult:
     """Write valid rows to ``out_dir/table`` and failures to ``out_dir/quarantine``.
 
     The input is scanned once per output; both writes are deterministic, so a
-    rerun over the same input yields the same tables.
+    rerun over the same input yields the same tables.  ``helper_cols`` are
+    columns the rules needed that are not part of the outputs.
     """
-    tagged = df.withColumn("_reason", reason_column(rules))
+    tagged = df.withColumn("_reason", reason_column(rules)).drop(*helper_cols)
     table_path = f"{out_dir}/table"
     quarantine_path = f"{out_dir}/quarantine"
     (tagged.where(F.col("_reason").isNull()).drop("_reason")
