@@ -37,6 +37,19 @@ def minhash_signatures(tokens: DataFrame, n_hashes: int = 100) -> DataFrame:
             .select("set_id", F.array(*[F.col(f"h{i}") for i in range(n_hashes)]).alias("signature")))
 
 
+def independent_minhash_signatures(tokens: DataFrame, n_hashes: int = 100) -> DataFrame:
+    """Min-hash signatures under ``n_hashes`` independent seeded 64-bit hashes.
+
+    ``signature[i]`` is the minimum of xxhash64(token, i) over the set.  The
+    affine family of :func:`minhash_signatures` multiplies one base hash by
+    (i + 1), so its rows are strongly correlated; banding needs independent
+    rows for the miss probability (1 - s^rows)^bands to hold.
+    """
+    aggs = [F.min(F.xxhash64(F.col("token"), F.lit(i))).alias(f"h{i}") for i in range(n_hashes)]
+    return (tokens.groupBy("set_id").agg(*aggs)
+            .select("set_id", F.array(*[F.col(f"h{i}") for i in range(n_hashes)]).alias("signature")))
+
+
 def band_candidates(signatures: DataFrame, bands: int = 25, rows: int = 4) -> DataFrame:
     """Pairs set_a < set_b whose signatures agree on every row of at least one band.
 
@@ -66,7 +79,7 @@ def minhash_join(tokens: DataFrame, measure: str = "jaccard", threshold: float =
     above the threshold.
     """
     sizes = set_sizes(tokens)
-    cands = band_candidates(minhash_signatures(tokens, bands * rows), bands, rows)
+    cands = band_candidates(independent_minhash_signatures(tokens, bands * rows), bands, rows)
     scored = pair_overlap(cands.select("set_a", "set_b"), tokens, sizes)
     scored = scored.withColumn("similarity", similarity(measure, F.col("overlap"), F.col("n_a"), F.col("n_b")).cast("double"))
     return scored.where(F.col("similarity") >= F.lit(float(threshold)))
