@@ -43,6 +43,16 @@ def _reliable(df: DataFrame) -> DataFrame:
     return reliable(df)
 
 
+# Directed adjacency rows up to which the edge list is broadcast to every task
+# (two ids per row: about 40 MB at the limit).  Larger graphs use shuffle joins.
+BROADCAST_ADJACENCY_ROWS = 2_000_000
+
+
+def _join_side(adj: DataFrame, n_rows: int) -> DataFrame:
+    """The adjacency as a join side: broadcast only when its checked size is under the bound."""
+    return F.broadcast(adj) if n_rows <= BROADCAST_ADJACENCY_ROWS else adj
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
@@ -76,25 +86,26 @@ def bfs_levels(edges: DataFrame, roots: DataFrame | None = None) -> tuple[DataFr
     in an undirected graph is every vertex closer to the root.
     """
     adj = _reliable(adjacency(edges))
+    n_adj = adj.count()
     if roots is None:
         roots = adj.select("v").distinct()
     cur = _reliable(roots.select(F.col("v").alias("root"), F.col("v").alias("vertex"),
                                  F.lit(1.0).alias("n_paths")))
     levels = [cur]
     prev = None
-    step = adj.select(F.col("v").alias("vertex"), F.col("w").alias("next"))
+    step = _join_side(adj.select(F.col("v").alias("vertex"), F.col("w").alias("next")), n_adj)
     while True:
         nxt = (cur.join(step, "vertex").groupBy("root", "next").agg(F.sum("n_paths").alias("n_paths"))
                .withColumnRenamed("next", "vertex"))
-        nxt = nxt.join(cur.select("root", "vertex"), ["root", "vertex"], "left_anti")
+        seen = cur.select("root", "vertex")
         if prev is not None:
-            nxt = nxt.join(prev.select("root", "vertex"), ["root", "vertex"], "left_anti")
-        nxt = _reliable(nxt)
+            seen = seen.unionByName(prev.select("root", "vertex"))
+        nxt = _reliable(nxt.join(seen, ["root", "vertex"], "left_anti"))
         if nxt.isEmpty():
             break
         levels.append(nxt)
         prev, cur = cur, nxt
-    return adj, levels
+    return _join_side(adj, n_adj), levels
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -124,7 +135,8 @@ def edge_betweenness(edges: DataFrame) -> DataFrame:
     credits = []
     for d in range(len(levels) - 1, 0, -1):
         parents = levels[d - 1].select("root", F.col("vertex").alias("p"), F.col("n_paths").alias("sigma_p"))
-        links = delta.join(step, "c").join(parents, ["root", "p"])
+        # Read by two aggregates below; released once both are checkpointed.
+        links = delta.join(step, "c").join(parents, ["root", "p"]).persist()
         credit = (links.select(F.least("p", "c").alias("src"), F.greatest("p", "c").alias("dst"),
                                (F.col("sigma_p") * F.col("delta")).alias("credit"))
                   .groupBy("src", "dst").agg(F.sum("credit").alias("credit")))
@@ -134,6 +146,7 @@ def edge_betweenness(edges: DataFrame) -> DataFrame:
             parents.join(inflow, ["root", "p"], "left")
             .select("root", F.col("p").alias("c"),
                     (F.lit(1.0) / F.col("sigma_p") + F.coalesce("acc", F.lit(0.0))).alias("delta")))
+        links.unpersist()
     total = credits[0]
     for c in credits[1:]:
         total = total.unionByName(c)
@@ -192,6 +205,10 @@ def sweep_levels(scored: DataFrame, steps: DataFrame) -> DataFrame:
     8 m^2 Q_t = 4 m E_t - 4 sum_c e_c^2 + sum_v deg_t(v)^2, an exact integer
     kept as ``q_num`` for tie-breaking.
 
+    Running sums per vertex and per component label go through the parallel
+    scan of ``running_sum``, so a hub vertex or a giant component is spread
+    over many tasks.
+
     Every term is a running sum over thresholds of per-threshold changes:
     edges added, degree-square changes per vertex, vertices that stop being
     the smallest of their component, and changes of e_c^2 as edges join or
@@ -203,8 +220,7 @@ def sweep_levels(scored: DataFrame, steps: DataFrame) -> DataFrame:
     d_edges = scored.groupBy("t").agg(F.count(F.lit(1)).alias("d_edges"))
 
     ends = adjacency(scored, ["t"]).groupBy("v", "t").agg(F.count(F.lit(1)).alias("k"))
-    per_vertex = Window.partitionBy("v").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    deg = ends.withColumn("after", F.sum("k").over(per_vertex))
+    deg = running_sum(ends, ["t"], ["k"], partition_cols=["v"], suffix="_after").withColumnRenamed("k_after", "after")
     d_deg2 = (deg.select("t", (F.col("after") * F.col("after")
                                - (F.col("after") - F.col("k")) * (F.col("after") - F.col("k"))).alias("x"))
               .groupBy("t").agg(F.sum("x").alias("d_deg2")))
@@ -222,8 +238,8 @@ def sweep_levels(scored: DataFrame, steps: DataFrame) -> DataFrame:
               .unionByName(e_spans.where(F.col("t_next").isNotNull())
                            .select("label", F.col("t_next").alias("t"), F.lit(-1).alias("d")))
               .groupBy("label", "t").agg(F.sum("d").alias("d")))
-    per_label = Window.partitionBy("label").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ecount = events.withColumn("after", F.sum("d").over(per_label))
+    ecount = running_sum(events, ["t"], ["d"], partition_cols=["label"], suffix="_after") \
+        .withColumnRenamed("d_after", "after")
     d_e2 = (ecount.select("t", (F.col("after") * F.col("after")
                                 - (F.col("after") - F.col("d")) * (F.col("after") - F.col("d"))).alias("x"))
             .groupBy("t").agg(F.sum("x").alias("d_e2")))

@@ -1,9 +1,11 @@
 """Order-dependent helpers that avoid single-partition windows.
 
-A window ``ORDER BY x`` without ``PARTITION BY`` moves every row to one task.
-``running_sum`` instead range-partitions the rows, sums inside each range and
-adds the totals of the earlier ranges -- the classic two-pass parallel scan.
-Only one number per range (a bounded table) is ever combined globally.
+A window ``ORDER BY x`` without ``PARTITION BY`` moves every row to one task,
+and a window partitioned by a skewed key moves that key's rows to one task.
+``running_sum`` instead range-partitions the rows on (group, order), sums
+inside each range and adds the totals of the earlier ranges of the same
+group -- the classic two-pass parallel scan.  Only one row per (range, group)
+is ever ordered across ranges.
 """
 
 from __future__ import annotations
@@ -11,33 +13,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vireo.session import checkpoint_root
+from vireo.session import reliable
 
 
 def running_sum(df: DataFrame, order_cols: list[str], value_cols: list[str],
-                n_ranges: int | None = None, suffix: str = "_cum") -> DataFrame:
-    """Add inclusive running sums of ``value_cols`` in the global order of ``order_cols``.
+                partition_cols: list[str] | None = None, n_ranges: int | None = None,
+                suffix: str = "_cum") -> DataFrame:
+    """Add inclusive running sums of ``value_cols`` ordered by ``order_cols`` within each group.
 
-    ``order_cols`` must identify rows uniquely.  Each output column is named
+    ``partition_cols`` name the groups (none: one global order); within a group
+    ``order_cols`` must identify rows uniquely.  Output columns are named
     ``<value><suffix>``.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
+    groups = list(partition_cols or [])
     n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Materialise the range split once so the partition ids are stable.
-    ranged = (df.repartitionByRange(n, *order_cols)
-              .withColumn("_range", F.spark_partition_id())
-              .checkpoint())
-    local = Window.partitionBy("_range").orderBy(*order_cols).rowsBetween(
+    # Materialise the range split once so the range ids are stable.
+    ranged = reliable(df.repartitionByRange(n, *groups, *order_cols).withColumn("_range", F.spark_partition_id()))
+    local = Window.partitionBy("_range", *groups).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     for v in value_cols:
         ranged = ranged.withColumn(f"_{v}_local", F.sum(v).over(local))
-    totals = ranged.groupBy("_range").agg(*[F.sum(v).alias(f"_{v}_total") for v in value_cols])
-    # At most n rows: one per range.
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_range", *[F.coalesce(F.sum(f"_{v}_total").over(before), F.lit(0))
-                                       .alias(f"_{v}_offset") for v in value_cols])
-    out = ranged.join(F.broadcast(offsets), "_range")
+    totals = ranged.groupBy("_range", *groups).agg(*[F.sum(v).alias(f"_{v}_total") for v in value_cols])
+    # At most n rows per group: one per range the group spans.
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", *groups, *[F.coalesce(F.sum(f"_{v}_total").over(earlier), F.lit(0))
+                                                 .alias(f"_{v}_offset") for v in value_cols])
+    # Without groups the offsets table has at most n rows.
+    offsets = offsets if groups else F.broadcast(offsets)
+    out = ranged.join(offsets, ["_range", *groups])
     for v in value_cols:
         out = out.withColumn(f"{v}{suffix}", F.col(f"_{v}_local") + F.col(f"_{v}_offset"))
     drop = ["_range"] + [c for v in value_cols for c in (f"_{v}_local", f"_{v}_offset")]

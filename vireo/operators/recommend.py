@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vireo.operators.indexing import dense_index
 from vireo.operators.ratings import user_rating_stats
+from vireo.session import reliable
 
 
 def pearson(corated: DataFrame, a: str = "user_a", b: str = "user_b") -> DataFrame:
@@ -90,26 +91,40 @@ class IndexedRatings:
     pairs: DataFrame
     users: DataFrame
     items: DataFrame
+    n_ratings: int
+    blocks: int
+
+
+# Ratings per ALS block: blocks grow with the data instead of a fixed count, so
+# small inputs do not pay for idle blocks and large ones keep tasks bounded.
+RATINGS_PER_BLOCK = 500_000
+MAX_BLOCKS = 4000
+
+
+def als_blocks(n_ratings: int) -> int:
+    return max(2, min(MAX_BLOCKS, -(-n_ratings // RATINGS_PER_BLOCK)))
 
 
 def index_for_als(train: DataFrame, pairs: DataFrame) -> IndexedRatings:
     """Map 64-bit ids to dense INT ids; pairs whose user or item is unseen are dropped."""
     users = dense_index(train, "user_id", "uidx")
     items = dense_index(train, "item_id", "iidx")
-    t = train.join(users, "user_id").join(items, "item_id").select("uidx", "iidx", "rating")
+    t = reliable(train.join(users, "user_id").join(items, "item_id").select("uidx", "iidx", "rating"))
     p = pairs.select("user_id", "item_id").distinct().join(users, "user_id").join(items, "item_id")
-    return IndexedRatings(t, p, users, items)
+    n = t.count()
+    return IndexedRatings(t, p, users, items, n, als_blocks(n))
 
 
-def als_estimator(rank: int, reg: float, iters: int, seed: int) -> ALS:
+def als_estimator(rank: int, reg: float, iters: int, seed: int, blocks: int = 10) -> ALS:
     return ALS(rank=rank, regParam=reg, maxIter=iters, seed=seed, userCol="uidx", itemCol="iidx",
-               ratingCol="rating", coldStartStrategy="drop", nonnegative=False, implicitPrefs=False)
+               ratingCol="rating", coldStartStrategy="drop", nonnegative=False, implicitPrefs=False,
+               numUserBlocks=blocks, numItemBlocks=blocks)
 
 
 def als_raw_predictions(data: IndexedRatings, rank: int = 5, reg: float = 0.5, iters: int = 10,
                         seed: int = 42) -> DataFrame:
     """Fit explicit-feedback ALS and predict the indexed pairs (raw model values)."""
-    model = als_estimator(rank, reg, iters, seed).fit(data.train)
+    model = als_estimator(rank, reg, iters, seed, data.blocks).fit(data.train)
     return (model.transform(data.pairs)
             .select("user_id", "item_id", F.col("prediction").cast("double").alias("prediction"))
             .where(~F.isnan("prediction")))
@@ -162,7 +177,7 @@ class GridResult:
 
 
 def als_grid_search(data: IndexedRatings, truth: DataFrame, ranks=(3, 5), regs=(0.5, 0.7, 1.0),
-                    iters=range(10, 16), seed: int = 42, parallelism: int = 4,
+                    iters=range(10, 16), seed: int = 42, parallelism: int | None = None,
                     lo: float = 0.0, hi: float = 5.0) -> GridResult:
     """Fit every grid point and score its rescaled predictions against ``truth``.
 
@@ -170,6 +185,8 @@ def als_grid_search(data: IndexedRatings, truth: DataFrame, ranks=(3, 5), regs=(
     cached training set; the lowest RMSE wins, the first in grid order on ties.
     """
     grid = [(r, g, i) for r in ranks for g in regs for i in iters]
+    if parallelism is None:
+        parallelism = min(8, data.train.sparkSession.sparkContext.defaultParallelism)
     data.train.persist()
     data.pairs.persist()
     try:

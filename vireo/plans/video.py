@@ -114,7 +114,8 @@ def _als_inputs(spark: SparkSession, data_dir: str):
     return recommend.index_for_als(train, truth), truth
 
 
-def als_grid(spark: SparkSession, data_dir: str, seed: int = 42, parallelism: int = 4) -> recommend.GridResult:
+def als_grid(spark: SparkSession, data_dir: str, seed: int = 42,
+             parallelism: int | None = None) -> recommend.GridResult:
     """The 36-point grid search; remembered per (data folder, seed) within the process."""
     key = (data_dir.rstrip("/"), seed, GRID_RANKS, GRID_REGS, GRID_ITERS)
     if key not in _grid_memo:
