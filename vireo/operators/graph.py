@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vireo.operators.indexing import running_sum
+from pyspark.sql import types as T
+
+from vireo.operators.indexing import dense_index, running_sum
 from vireo.operators.setjoin import similarity_join, token_sets
 from vireo.session import reliable
 
@@ -53,6 +55,33 @@ def _join_side(adj: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(adj) if n_rows <= BROADCAST_ADJACENCY_ROWS else adj
 
 
+def _integral(edges: DataFrame) -> bool:
+    return isinstance(edges.schema["src"].dataType, (T.LongType, T.IntegerType, T.ShortType))
+
+
+def dense_vertex_ids(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Renumber vertices 0..V-1 in vertex order (order-preserving, so src < dst still holds).
+
+    Returns the edges on the new ids (other columns kept) and the id table (vertex, vid).
+    """
+    ids = reliable(dense_index(edges.select(F.col("src").alias("vertex"))
+                               .unionByName(edges.select(F.col("dst").alias("vertex"))), "vertex", "vid")
+                   .withColumn("vid", F.col("vid").cast("bigint")))
+    rest = [c for c in edges.columns if c not in ("src", "dst")]
+    out = (edges.join(ids.select(F.col("vertex").alias("src"), F.col("vid").alias("s")), "src")
+           .join(ids.select(F.col("vertex").alias("dst"), F.col("vid").alias("d")), "dst")
+           .select(F.col("s").alias("src"), F.col("d").alias("dst"), *rest))
+    return reliable(out), ids
+
+
+def restore_ids(df: DataFrame, ids: DataFrame, cols: list[str]) -> DataFrame:
+    """Map dense ids in ``cols`` back to the original vertex ids."""
+    for c in cols:
+        df = df.join(ids.select(F.col("vid").alias(c), F.col("vertex").alias(f"_{c}")), c).drop(c) \
+            .withColumnRenamed(f"_{c}", c)
+    return df
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
@@ -126,8 +155,12 @@ def edge_betweenness(edges: DataFrame) -> DataFrame:
     a child c passes sigma(p) * delta(c) to the edge from each parent p, and
     delta(p) = 1 / sigma(p) + sum of its children's delta.  Levels are walked
     deepest first; each edge's credit is summed over all roots and halved.
-    Returns src, dst, betweenness.
+    Returns src, dst, betweenness.  Text vertex ids are renumbered to dense
+    integers for the traversal and mapped back at the end.
     """
+    if not _integral(edges):
+        dense, ids = dense_vertex_ids(edges)
+        return restore_ids(edge_betweenness(dense), ids, ["src", "dst"]).select("src", "dst", "betweenness")
     adj, levels = bfs_levels(edges)
     step = adj.select(F.col("v").alias("c"), F.col("w").alias("p"))
     deepest = levels[-1]
@@ -275,8 +308,13 @@ def betweenness_communities(betweenness: DataFrame) -> tuple[DataFrame, DataFram
     Betweenness is computed once; for every distinct score t the candidate
     partition is the components of the edges scoring <= t.  The largest
     modularity wins, the larger t on ties.  Returns (vertex, community) and
-    the level table.
+    the level table.  Text vertex ids are renumbered to dense integers in
+    vertex order, so "smallest member" is unchanged.
     """
+    if not _integral(betweenness):
+        dense, ids = dense_vertex_ids(betweenness)
+        members, levels = betweenness_communities(dense)
+        return restore_ids(members, ids, ["vertex", "community"]).select("vertex", "community"), levels
     scored = _reliable(score_edges(betweenness))
     steps = threshold_labels(scored)
     levels = _reliable(sweep_levels(scored, steps))
