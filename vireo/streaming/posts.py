@@ -75,21 +75,25 @@ def hashtag_counts_job(spark: SparkSession, source: str, out_dir: str, time_col:
                        trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the windowed tag counts over a post stream; returns the current counts.
 
-    Each trigger writes the changed (window, tag) counts to ``out_dir/counts``.
-    With ``top_k`` it also re-ranks the windows touched by the trigger and
-    writes their top tags to ``out_dir/trending``.
+    Each trigger writes the changed (window, tag) counts to ``out_dir/counts``,
+    in folders by hour of window start.  With ``top_k`` it also re-ranks the
+    windows touched by the trigger, reading back only the hours it touched,
+    and writes their top tags to ``out_dir/trending``.
     """
     counts_path, trend_path = f"{out_dir}/counts", f"{out_dir}/trending"
     posts = read_post_stream(spark, source, max_files_per_trigger)
     counts = hashtag_window_counts(posts, time_col, watermark=watermark)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, counts_path, batch_id)
-        if top_k:
-            touched = sinks.read_batches(spark, counts_path, COUNT_SCHEMA).where(
-                F.col("batch_id") == batch_id).select("window_start").distinct()
-            current = sinks.read_batches(spark, counts_path, COUNT_SCHEMA).where(F.col("batch_id") <= batch_id)
-            current = (current.join(touched, "window_start", "left_semi")
+        hour = F.floor(F.unix_seconds(F.col("window_start")) / F.lit(3600)).cast("bigint")
+        touched_hours = sinks.write_bucketed_batch(batch.withColumn("bucket", hour), counts_path, batch_id, "bucket")
+        if top_k and touched_hours:
+            # Only the hours this trigger touched are read back, so the work per
+            # trigger is bounded by the batch's time span, not the stream's length.
+            recent = sinks.read_batches(spark, counts_path, COUNT_SCHEMA, touched_hours)
+            touched = recent.where(F.col("batch_id") == batch_id).select("window_start").distinct()
+            current = (recent.where(F.col("batch_id") <= batch_id)
+                       .join(touched, "window_start", "left_semi")
                        .groupBy("window_start", "tag")
                        .agg(F.max_by(F.struct("window_end", "n"), "batch_id").alias("v"))
                        .select("window_start", "v.window_end", "tag", "v.n"))
