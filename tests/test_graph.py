@@ -159,3 +159,13 @@ def test_reports(spark):
     members = spark.createDataFrame([(3, 1), (1, 1), (4, 4)], "vertex long, community long")
     rep = [r.line for r in graph.community_report_lines(members).orderBy("community").collect()]
     assert rep == ["[1,3]", "[4]"]
+
+
+def test_betweenness_in_root_batches_equals_all_roots(spark):
+    edges = random_graph(6, n=20, p=0.2)
+    e = _edges(spark, edges)
+    whole = {(r.src, r.dst): r.betweenness for r in graph.edge_betweenness(e).collect()}
+    # A state bound of 60 rows forces batches of 3 roots over 20 vertices.
+    batched = {(r.src, r.dst): r.betweenness for r in graph.edge_betweenness(e, max_state_rows=60).collect()}
+    assert batched == pytest.approx(whole)
+    assert whole == pytest.approx(brandes(edges)[0])

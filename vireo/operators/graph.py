@@ -105,24 +105,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return new.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
 
 
-def bfs_levels(edges: DataFrame, roots: DataFrame | None = None) -> tuple[DataFrame, list[DataFrame]]:
-    """Breadth-first levels from every root at once.
-
-    Returns the adjacency and a list whose entry d holds (root, vertex,
-    n_paths) for the vertices at distance d of each root; n_paths counts the
-    shortest paths (as a double).  A level is expanded through the edges and
-    the vertices already seen at the two previous levels are removed, which
-    in an undirected graph is every vertex closer to the root.
-    """
-    adj = _reliable(adjacency(edges))
-    n_adj = adj.count()
-    if roots is None:
-        roots = adj.select("v").distinct()
+def _bfs(adj: DataFrame, step: DataFrame, roots: DataFrame) -> list[DataFrame]:
     cur = _reliable(roots.select(F.col("v").alias("root"), F.col("v").alias("vertex"),
                                  F.lit(1.0).alias("n_paths")))
     levels = [cur]
     prev = None
-    step = _join_side(adj.select(F.col("v").alias("vertex"), F.col("w").alias("next")), n_adj)
     while True:
         nxt = (cur.join(step, "vertex").groupBy("root", "next").agg(F.sum("n_paths").alias("n_paths"))
                .withColumnRenamed("next", "vertex"))
@@ -134,7 +121,29 @@ def bfs_levels(edges: DataFrame, roots: DataFrame | None = None) -> tuple[DataFr
             break
         levels.append(nxt)
         prev, cur = cur, nxt
-    return _join_side(adj, n_adj), levels
+    return levels
+
+
+def _prepared(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Checkpointed adjacency (v, w) and its join side for frontier expansion."""
+    adj = _reliable(adjacency(edges))
+    side = _join_side(adj, adj.count())
+    return side, side.select(F.col("v").alias("vertex"), F.col("w").alias("next"))
+
+
+def bfs_levels(edges: DataFrame, roots: DataFrame | None = None) -> tuple[DataFrame, list[DataFrame]]:
+    """Breadth-first levels from every root at once.
+
+    Returns the adjacency and a list whose entry d holds (root, vertex,
+    n_paths) for the vertices at distance d of each root; n_paths counts the
+    shortest paths (as a double).  A level is expanded through the edges and
+    the vertices already seen at the two previous levels are removed, which
+    in an undirected graph is every vertex closer to the root.
+    """
+    adj, step = _prepared(edges)
+    if roots is None:
+        roots = adj.select("v").distinct()
+    return adj, _bfs(adj, step, roots)
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -148,28 +157,16 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return out
 
 
-def edge_betweenness(edges: DataFrame) -> DataFrame:
-    """Exact unnormalised edge betweenness (Brandes' accumulation, all roots at once).
-
-    With sigma the shortest-path counts and delta(v) = credit(v) / sigma(v),
-    a child c passes sigma(p) * delta(c) to the edge from each parent p, and
-    delta(p) = 1 / sigma(p) + sum of its children's delta.  Levels are walked
-    deepest first; each edge's credit is summed over all roots and halved.
-    Returns src, dst, betweenness.  Text vertex ids are renumbered to dense
-    integers for the traversal and mapped back at the end.
-    """
-    if not _integral(edges):
-        dense, ids = dense_vertex_ids(edges)
-        return restore_ids(edge_betweenness(dense), ids, ["src", "dst"]).select("src", "dst", "betweenness")
-    adj, levels = bfs_levels(edges)
-    step = adj.select(F.col("v").alias("c"), F.col("w").alias("p"))
-    deepest = levels[-1]
-    delta = deepest.select("root", F.col("vertex").alias("c"), (F.lit(1.0) / F.col("n_paths")).alias("delta"))
+def _root_credits(adj: DataFrame, step: DataFrame, roots: DataFrame) -> DataFrame:
+    """Per-edge credit summed over the given roots (Brandes' accumulation, deepest level first)."""
+    levels = _bfs(adj, step, roots)
+    back = adj.select(F.col("v").alias("c"), F.col("w").alias("p"))
+    delta = levels[-1].select("root", F.col("vertex").alias("c"), (F.lit(1.0) / F.col("n_paths")).alias("delta"))
     credits = []
     for d in range(len(levels) - 1, 0, -1):
         parents = levels[d - 1].select("root", F.col("vertex").alias("p"), F.col("n_paths").alias("sigma_p"))
         # Read by two aggregates below; released once both are checkpointed.
-        links = delta.join(step, "c").join(parents, ["root", "p"]).persist()
+        links = delta.join(back, "c").join(parents, ["root", "p"]).persist()
         credit = (links.select(F.least("p", "c").alias("src"), F.greatest("p", "c").alias("dst"),
                                (F.col("sigma_p") * F.col("delta")).alias("credit"))
                   .groupBy("src", "dst").agg(F.sum("credit").alias("credit")))
@@ -183,6 +180,45 @@ def edge_betweenness(edges: DataFrame) -> DataFrame:
     total = credits[0]
     for c in credits[1:]:
         total = total.unionByName(c)
+    return _reliable(total.groupBy("src", "dst").agg(F.sum("credit").alias("credit")))
+
+
+# Largest number of (root, vertex) rows one traversal may hold at a level.
+# Graphs with V * V above it are traversed in batches of roots.
+MAX_BFS_STATE_ROWS = 50_000_000
+
+
+def edge_betweenness(edges: DataFrame, max_state_rows: int = MAX_BFS_STATE_ROWS) -> DataFrame:
+    """Exact unnormalised edge betweenness (Brandes' accumulation over all roots).
+
+    With sigma the shortest-path counts and delta(v) = credit(v) / sigma(v),
+    a child c passes sigma(p) * delta(c) to the edge from each parent p, and
+    delta(p) = 1 / sigma(p) + sum of its children's delta.  Levels are walked
+    deepest first; each edge's credit is summed over all roots and halved.
+
+    Roots are traversed together when V * V fits ``max_state_rows``;
+    otherwise in consecutive ranges of a dense root numbering, which together
+    cover every vertex, each range's credits checkpointed before the next.
+    Returns src, dst, betweenness.  Text vertex ids are renumbered to dense
+    integers for the traversal and mapped back at the end.
+    """
+    if not _integral(edges):
+        dense, ids = dense_vertex_ids(edges)
+        return restore_ids(edge_betweenness(dense, max_state_rows), ids, ["src", "dst"]).select(
+            "src", "dst", "betweenness")
+    adj, step = _prepared(edges)
+    vertices = adj.select("v").distinct()
+    n_vertices = vertices.count()
+    batch = max(1, max_state_rows // max(n_vertices, 1))
+    if n_vertices <= batch:
+        parts = [_root_credits(adj, step, vertices)]
+    else:
+        numbered = reliable(dense_index(vertices, "v", "rid"))
+        parts = [_root_credits(adj, step, numbered.where(F.col("rid").between(lo, lo + batch - 1)).select("v"))
+                 for lo in range(0, n_vertices, batch)]
+    total = parts[0]
+    for p in parts[1:]:
+        total = total.unionByName(p)
     return total.groupBy("src", "dst").agg((F.sum("credit") / 2.0).alias("betweenness"))
 
 
