@@ -21,6 +21,7 @@ CASES = [
     ("cosine_similar_reviewed_products", reviews.cosine_similar_reviewed_products,
      reviews.COSINE_SIMILAR_REVIEWED_PRODUCTS_SQL),
     ("reviewer_cooccurrence_edges", reviews.reviewer_cooccurrence_edges, reviews.REVIEWER_COOCCURRENCE_EDGES_SQL),
+    ("reviewer_graph_components", reviews.reviewer_graph_components, reviews.REVIEWER_GRAPH_COMPONENTS_SQL),
     ("video_item_avg_rating", video.video_item_avg_rating, video.VIDEO_ITEM_AVG_RATING_SQL),
     ("rating_matrix", video.rating_matrix, video.RATING_MATRIX_SQL),
     ("training_ratings", video.training_ratings, video.TRAINING_RATINGS_SQL),

@@ -17,7 +17,7 @@ JOBS = {
         (reviews, ["product_rating_report", "brand_rating_report", "reviewer_baskets", "product_baskets",
                    "frequent_products_by_reviewer", "frequent_reviewers_by_product", "pair_candidate_support",
                    "frequent_brand_sets", "similar_reviewed_products", "similar_reviewed_products_lsh",
-                   "cosine_similar_reviewed_products", "reviewer_cooccurrence_edges",
+                   "cosine_similar_reviewed_products", "reviewer_cooccurrence_edges", "reviewer_graph_components",
                    "reviewer_graph_betweenness", "reviewer_communities"]),
         (video, ["video_item_avg_rating", "rating_matrix", "training_ratings", "user_rating_stats",
                  "user_pearson_weights", "user_cf_predictions", "user_cf_rmse", "user_cf_error_histogram",

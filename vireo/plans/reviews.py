@@ -156,6 +156,11 @@ def _reviewer_graph(spark, data_dir, min_shared=7):
     return reliable(reviewer_cooccurrence_edges(spark, data_dir, min_shared).select("src", "dst"))
 
 
+def reviewer_graph_components(spark: SparkSession, data_dir: str, min_shared: int = 7) -> DataFrame:
+    """Connected components of the reviewer co-review graph, labelled by their smallest reviewer."""
+    return graph.connected_components(_reviewer_graph(spark, data_dir, min_shared))
+
+
 def reviewer_graph_betweenness(spark: SparkSession, data_dir: str, min_shared: int = 7) -> DataFrame:
     """Exact edge betweenness of the reviewer co-review graph."""
     return graph.edge_betweenness(_reviewer_graph(spark, data_dir, min_shared))
@@ -228,3 +233,10 @@ SELECT a.reviewer_id AS src, b.reviewer_id AS dst, count(*) AS shared
 FROM r a JOIN r b ON a.asin = b.asin AND a.reviewer_id < b.reviewer_id
 GROUP BY 1, 2 HAVING count(*) >= 7
 """
+
+REVIEWER_GRAPH_COMPONENTS_SQL = f"""
+WITH RECURSIVE e AS (SELECT src AS v, dst AS w FROM ({REVIEWER_COOCCURRENCE_EDGES_SQL}) x
+                     UNION ALL SELECT dst, src FROM ({REVIEWER_COOCCURRENCE_EDGES_SQL}) y),
+reach(v, w) AS (SELECT DISTINCT v, v FROM e UNION SELECT reach.v, e.w FROM reach JOIN e ON reach.w = e.v)
+SELECT v AS vertex, min(w) AS component FROM reach GROUP BY v
+"""
