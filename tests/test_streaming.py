@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import datetime
+import glob
+import os
+import shutil
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 from vireo.streaming import ids as id_jobs
 from vireo.streaming import posts as post_jobs
+from vireo.streaming import sinks
 
 
 def split_into_files(spark, src, dest, order_col, n_chunks):
     """Write ``src`` as ``n_chunks`` Parquet files in ``order_col`` order, one folder per chunk."""
     df = spark.read.parquet(src)
-    ranked = df.withColumn("_chunk", F.ntile(n_chunks).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col)))
+    # A global window is fine here: the test tables are tiny.
+    ranked = df.withColumn("_chunk", F.ntile(n_chunks).over(Window.orderBy(order_col)))
     paths = []
     for c in range(1, n_chunks + 1):
         path = f"{dest}/chunk={c:03d}"
@@ -27,9 +32,6 @@ def split_into_files(spark, src, dest, order_col, n_chunks):
 
 def copy_chunks(spark, chunk_paths, stream_dir):
     """Stage chunk folders into the stream folder as single files, oldest first."""
-    import glob
-    import os
-    import shutil
     os.makedirs(stream_dir, exist_ok=True)
     for p in chunk_paths:
         part = sorted(glob.glob(f"{p}/part-*.parquet"))[0]
@@ -68,8 +70,7 @@ def test_trending_emitted_per_trigger_matches_final_ranking(spark, workdir, post
     out = f"{workdir}/trend"
     counts = post_jobs.hashtag_counts_job(spark, stream_dir, out, top_k=5, max_files_per_trigger=2)
     final = post_jobs.trending(counts, 5)
-    emitted = __import__("vireo.streaming.sinks", fromlist=["latest"]).latest(
-        spark, f"{out}/trending", post_jobs.TREND_SCHEMA, ["window_start", "rank"])
+    emitted = sinks.latest(spark, f"{out}/trending", post_jobs.TREND_SCHEMA, ["window_start", "rank"])
     assert rows_of(final.select("window_start", "rank", "n", "n_tags")) == \
         rows_of(emitted.select("window_start", "rank", "n", "n_tags"))
 
@@ -123,8 +124,6 @@ def test_id_stream_estimates_survive_replay(spark, data_root, workdir):
     first = id_jobs.fm_estimate_job(spark, stream_dir, out, max_files_per_trigger=1).first().estimate
     assert exact.n_distinct / 2 <= first <= 2 * exact.n_distinct
     # Replay: the same lines arrive again as new files.
-    import os
-    import shutil
     for name in sorted(os.listdir(stream_dir)):
         shutil.copy(f"{stream_dir}/{name}", f"{stream_dir}/replay-{name}")
     assert id_jobs.fm_estimate_job(spark, stream_dir, out).first().estimate == first

@@ -1,8 +1,8 @@
-"""Shared plumbing of the jobs: output folders and cached derived tables."""
+"""Shared plumbing of the jobs: output folders."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from vireo.session import scratch_dir
 
@@ -10,10 +10,3 @@ from vireo.session import scratch_dir
 def output_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
     """The caller's output folder, or a fresh one under the checkpoint directory."""
     return out_dir.rstrip("/") if out_dir else scratch_dir(spark, name)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,7 +86,3 @@ def run(query_writer, checkpoint: str, trigger: dict | None = None) -> Streaming
     if trigger.get("availableNow") or trigger.get("once"):
         q.awaitTermination()
     return q
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
