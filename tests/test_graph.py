@@ -169,3 +169,9 @@ def test_betweenness_in_root_batches_equals_all_roots(spark):
     batched = {(r.src, r.dst): r.betweenness for r in graph.edge_betweenness(e, max_state_rows=60).collect()}
     assert batched == pytest.approx(whole)
     assert whole == pytest.approx(brandes(edges)[0])
+
+
+def test_modularity_of_a_given_partition(spark):
+    pruned = _edges(spark, [e for e, b in EXAMPLE_B.items() if b <= 5])
+    members = spark.createDataFrame([(v, 1 if v <= 3 else 4) for v in range(1, 8)], "vertex long, community long")
+    assert graph.modularity(pruned, members, 9) * 648 == pytest.approx(190)

@@ -326,6 +326,30 @@ def sweep_levels(scored: DataFrame, steps: DataFrame) -> DataFrame:
         q_num.cast("bigint").alias("q_num"))
 
 
+def modularity(edges: DataFrame, members: DataFrame, m: int) -> float:
+    """Score a partition with the sweep's modularity.
+
+    ``edges`` (src, dst) is the possibly pruned graph, ``members`` (vertex,
+    community) the partition and ``m`` the edge count of the original graph:
+    Q = sum over communities of [e_c - (D_c^2 - S_c) / (4m)] / (2m), with e_c
+    the edges inside c, D_c and S_c the sum and sum of squares of the
+    members' degrees in ``edges``.  Only per-community sums reach the driver
+    as one number.
+    """
+    deg = adjacency(edges).groupBy("v").agg(F.count(F.lit(1)).alias("deg"))
+    per_vertex = (members.select(F.col("vertex").alias("v"), "community")
+                  .join(deg, "v", "left").fillna(0, ["deg"]))
+    sums = per_vertex.groupBy("community").agg(F.sum("deg").alias("D"), F.sum(F.col("deg") * F.col("deg")).alias("S"))
+    label = members.select(F.col("vertex").alias("v"), "community")
+    inside = (edges.join(label.withColumnRenamed("v", "src"), "src")
+              .join(label.select(F.col("v").alias("dst"), F.col("community").alias("c2")), "dst")
+              .where(F.col("community") == F.col("c2"))
+              .groupBy("community").agg(F.count(F.lit(1)).alias("e")))
+    per = sums.join(inside, "community", "left").fillna(0, ["e"])
+    q = per.agg(F.sum((F.col("e") - (F.col("D") * F.col("D") - F.col("S")) / F.lit(4.0 * m)) / F.lit(2.0 * m))).first()[0]
+    return float(q or 0.0)
+
+
 def score_edges(betweenness: DataFrame, decimals: int = 9) -> DataFrame:
     """Edges with their betweenness rounded, so float noise cannot split ties."""
     return betweenness.select("src", "dst", F.round("betweenness", decimals).alias("t"))

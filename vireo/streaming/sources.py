@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vireo.sources import schemas
 
@@ -25,11 +26,27 @@ def read_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
     return reader.load(path)
 
 
-def read_post_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The post feed: post_id, created_at, received_at, user_id, screen_name, lang, text."""
-    return read_stream(spark, path, schemas.POSTS, max_files_per_trigger=max_files_per_trigger)
+def read_post_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                     fmt: str = "parquet") -> DataFrame:
+    """The post feed: post_id, created_at, received_at, user_id, screen_name, lang, text.
+
+    ``fmt`` may be any file format with the declared schema, e.g. 'json' for
+    line-delimited JSON posts.
+    """
+    return read_stream(spark, path, schemas.POSTS, fmt, max_files_per_trigger)
 
 
-def read_id_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_id_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                   fmt: str = "parquet") -> DataFrame:
     """The raw id-line stream: seq_no, arrived_at, line."""
-    return read_stream(spark, path, schemas.USER_ID_LINES, max_files_per_trigger=max_files_per_trigger)
+    return read_stream(spark, path, schemas.USER_ID_LINES, fmt, max_files_per_trigger)
+
+
+def read_line_source(spark: SparkSession, fmt: str, **options) -> DataFrame:
+    """Lines from any streaming source with a ``value`` column (socket, Kafka, text files).
+
+    Returns ``line`` and ``arrived_at`` (processing time), ready for
+    :func:`vireo.streaming.ids.parse_ids` once a ``seq_no`` is attached.
+    """
+    raw = spark.readStream.format(fmt).options(**options).load()
+    return raw.select(F.col("value").cast("string").alias("line"), F.current_timestamp().alias("arrived_at"))
