@@ -85,3 +85,24 @@ def test_video_loader_reads_by_position(spark, workdir, folder):
         .write.parquet(f"{src}/video_ratings.parquet")
     rows = loads.load_video_ratings(spark, src, out_dir=f"{workdir}/ratings").collect()
     assert [tuple(r) for r in rows] == [(1, 2, 0.0)]
+
+
+def _csv_lines(folder):
+    import glob
+    lines = []
+    for part in sorted(glob.glob(f"{folder}/part-*")):
+        with open(part, encoding="utf-8") as fh:
+            lines.extend(line.rstrip("\n") for line in fh)
+    return lines
+
+
+def test_csv_outputs_are_sorted_across_part_files(spark, data_root, workdir):
+    from vireo.plans import video
+    d = f"{data_root}/sf0.01"
+    reviews.product_rating_report(spark, d, out_dir=f"{workdir}/products")
+    lines = [line for line in _csv_lines(f"{workdir}/products/csv") if line != "asin,rating_avg"]
+    asins = [line.split(",")[0] for line in lines]
+    assert asins == sorted(asins) and len(asins) == len(set(asins))
+    video.user_cf_predictions(spark, d, out_dir=f"{workdir}/cf")
+    keys = [tuple(int(x) for x in line.split(",")[:2]) for line in _csv_lines(f"{workdir}/cf/predictions")]
+    assert keys == sorted(keys) and keys

@@ -41,8 +41,8 @@ def brand_rating_report(spark: SparkSession, data_dir: str, out_dir: str | None
     """Mean review rating per brand (reviews joined to metadata); a headed CSV sorted by brand."""
     out = output_dir(spark, out_dir, "brand_rating_report")
     means = ratings.brand_avg_rating(_reviews(spark, data_dir), readers.product_meta(spark, data_dir))
-    means.write.mode("overwrite").options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False) \
-        .option("header", True).csv(f"{out}/csv")
+    # Already sorted by the brand as written; the label drops commas afterwards.
+    writers.write_csv(means, f"{out}/csv")
     schema = T.StructType([T.StructField("brand", T.StringType()), T.StructField("rating_avg", T.DoubleType())])
     return writers.read_csv(spark, f"{out}/csv", schema)
 
