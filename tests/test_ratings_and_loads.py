@@ -106,3 +106,14 @@ def test_csv_outputs_are_sorted_across_part_files(spark, data_root, workdir):
     video.user_cf_predictions(spark, d, out_dir=f"{workdir}/cf")
     keys = [tuple(int(x) for x in line.split(",")[:2]) for line in _csv_lines(f"{workdir}/cf/predictions")]
     assert keys == sorted(keys) and keys
+
+
+def test_jobs_refuse_folders_they_did_not_write(spark, data_root, workdir):
+    import os
+    foreign = f"{workdir}/foreign"
+    os.makedirs(foreign)
+    with open(f"{foreign}/keep.txt", "w") as fh:
+        fh.write("not ours")
+    with pytest.raises(ValueError):
+        loads.load_product_meta(spark, f"{data_root}/sf0.001", out_dir=foreign)
+    assert os.path.exists(f"{foreign}/keep.txt")

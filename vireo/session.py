@@ -78,3 +78,30 @@ def reliable(df):
     """Materialise ``df`` into the reliable checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+# Marker file naming a folder as a vireo job's output; only such folders (or
+# new or empty ones) are ever written with overwrite.
+OUTPUT_MARKER = "_vireo_output"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
+
+
+def claim_output(spark: SparkSession, path: str) -> str:
+    """Mark ``path`` as a job output folder, refusing folders that hold anything else.
+
+    A rerun may replace what an earlier run of a job wrote there, but a
+    non-empty folder without the marker is never touched.
+    """
+    fs, jpath, jvm = _fs(spark, path)
+    marker = jvm.org.apache.hadoop.fs.Path(jpath, OUTPUT_MARKER)
+    if fs.exists(jpath) and not fs.exists(marker) and len(fs.listStatus(jpath)) > 0:
+        raise ValueError(f"{path} holds files that no vireo job wrote; choose an empty or new folder")
+    fs.mkdirs(jpath)
+    if not fs.exists(marker):
+        fs.create(marker, False).close()
+    return path

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vireo.session import claim_output
+
 
 @dataclass
 class LoadResult:
@@ -40,6 +42,7 @@ def split_and_write(df: DataFrame, rules: list[tuple[str, Column]], out_dir: str
     rerun over the same input yields the same tables.  ``helper_cols`` are
     columns the rules needed that are not part of the outputs.
     """
+    claim_output(df.sparkSession, out_dir)
     tagged = df.withColumn("_reason", reason_column(rules)).drop(*helper_cols)
     table_path = f"{out_dir}/table"
     quarantine_path = f"{out_dir}/quarantine"

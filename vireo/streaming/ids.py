@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from vireo.functions.hashing import lowest_set_bit, trailing_zeros_62
 from vireo.functions.text import parse_strict_long
+from vireo.session import claim_output
 from vireo.streaming import sinks
 from vireo.streaming.sources import read_id_stream
 
@@ -29,6 +30,7 @@ def parse_ids_job(spark: SparkSession, source: str, out_dir: str, trigger: dict
 
     Returns the parsed ids (seq_no, user_id) and the quarantine (seq_no, line, reason).
     """
+    claim_output(spark, out_dir)
     ids_path, bad_path = f"{out_dir}/ids", f"{out_dir}/quarantine"
     parsed = parse_ids(read_id_stream(spark, source, max_files_per_trigger))
 
@@ -60,6 +62,7 @@ def exact_counts(ids: DataFrame, quarantine: DataFrame) -> DataFrame:
 def _global_stream_job(spark, source, out_dir, name, aggs: list[Column], finish, schema, trigger,
                        max_files_per_trigger):
     """Run a global streaming aggregate of the valid ids and keep the latest ``finish`` row."""
+    claim_output(spark, out_dir)
     path = f"{out_dir}/{name}"
     ids = parse_ids(read_id_stream(spark, source, max_files_per_trigger)).where(F.col("user_id").isNotNull())
     agg = ids.agg(*aggs)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vireo.functions.text import hashtag_tokens, utf16_length
+from vireo.session import claim_output
 from vireo.sources import schemas
 from vireo.streaming import sinks
 from vireo.streaming.sources import read_post_stream
@@ -80,6 +81,7 @@ def hashtag_counts_job(spark: SparkSession, source: str, out_dir: str, time_col:
     windows touched by the trigger, reading back only the hours it touched,
     and writes their top tags to ``out_dir/trending``.
     """
+    claim_output(spark, out_dir)
     counts_path, trend_path = f"{out_dir}/counts", f"{out_dir}/trending"
     posts = read_post_stream(spark, source, max_files_per_trigger)
     counts = hashtag_window_counts(posts, time_col, watermark=watermark)
@@ -108,6 +110,7 @@ def hashtag_counts_job(spark: SparkSession, source: str, out_dir: str, time_col:
 def running_avg_job(spark: SparkSession, source: str, out_dir: str, trigger: dict | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Cumulative number of posts and mean text length (UTF-16 units), emitted every trigger."""
+    claim_output(spark, out_dir)
     path = f"{out_dir}/running"
     posts = read_post_stream(spark, source, max_files_per_trigger)
     agg = posts.agg(F.count(F.lit(1)).alias("n"), F.sum(utf16_length(F.col("text"))).alias("total"))
@@ -129,6 +132,7 @@ def ingest_posts_job(spark: SparkSession, source: str, out_dir: str, trigger: di
     The file sink records committed batches in its own log, so a restarted
     job neither loses nor repeats a row.
     """
+    claim_output(spark, out_dir)
     table = f"{out_dir}/posts"
     posts = read_post_stream(spark, source, max_files_per_trigger)
     sinks.run(posts.writeStream.format("parquet").option("path", table).outputMode("append"),
