@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-
 from pyspark.sql import types as T
 
 from vireo.operators.indexing import dense_index, running_sum
@@ -41,10 +40,6 @@ def adjacency(edges: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return fwd.unionByName(back)
 
 
-def _reliable(df: DataFrame) -> DataFrame:
-    return reliable(df)
-
-
 # Directed adjacency rows up to which the edge list is broadcast to every task
 # (two ids per row: about 40 MB at the limit).  Larger graphs use shuffle joins.
 BROADCAST_ADJACENCY_ROWS = 2_000_000
@@ -89,15 +84,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     least label among itself, its neighbours and its label's label.
     Returns vertex, component.
     """
-    adj = _reliable(adjacency(edges))
-    labels = _reliable(adj.groupBy("v").agg(F.least(F.first("v"), F.min("w")).alias("label")))
+    adj = reliable(adjacency(edges))
+    labels = reliable(adj.groupBy("v").agg(F.least(F.col("v"), F.min("w")).alias("label")))
     while True:
         from_neighbours = (adj.join(labels.select(F.col("v").alias("w"), F.col("label").alias("lw")), "w")
                            .groupBy("v").agg(F.min("lw").alias("ln")))
         jumped = labels.join(labels.select(F.col("v").alias("label"), F.col("label").alias("lj")), "label", "left")
         new = (jumped.join(from_neighbours, "v", "left")
                .select("v", F.least("label", F.coalesce("lj", "label"), F.coalesce("ln", "label")).alias("label")))
-        new = _reliable(new)
+        new = reliable(new)
         changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old"))
         if changed.isEmpty():
             break
@@ -106,7 +101,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _bfs(adj: DataFrame, step: DataFrame, roots: DataFrame) -> list[DataFrame]:
-    cur = _reliable(roots.select(F.col("v").alias("root"), F.col("v").alias("vertex"),
+    cur = reliable(roots.select(F.col("v").alias("root"), F.col("v").alias("vertex"),
                                  F.lit(1.0).alias("n_paths")))
     levels = [cur]
     prev = None
@@ -116,7 +111,7 @@ def _bfs(adj: DataFrame, step: DataFrame, roots: DataFrame) -> list[DataFrame]:
         seen = cur.select("root", "vertex")
         if prev is not None:
             seen = seen.unionByName(prev.select("root", "vertex"))
-        nxt = _reliable(nxt.join(seen, ["root", "vertex"], "left_anti"))
+        nxt = reliable(nxt.join(seen, ["root", "vertex"], "left_anti"))
         if nxt.isEmpty():
             break
         levels.append(nxt)
@@ -126,7 +121,7 @@ def _bfs(adj: DataFrame, step: DataFrame, roots: DataFrame) -> list[DataFrame]:
 
 def _prepared(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Checkpointed adjacency (v, w) and its join side for frontier expansion."""
-    adj = _reliable(adjacency(edges))
+    adj = reliable(adjacency(edges))
     side = _join_side(adj, adj.count())
     return side, side.select(F.col("v").alias("vertex"), F.col("w").alias("next"))
 
@@ -170,9 +165,9 @@ def _root_credits(adj: DataFrame, step: DataFrame, roots: DataFrame) -> DataFram
         credit = (links.select(F.least("p", "c").alias("src"), F.greatest("p", "c").alias("dst"),
                                (F.col("sigma_p") * F.col("delta")).alias("credit"))
                   .groupBy("src", "dst").agg(F.sum("credit").alias("credit")))
-        credits.append(_reliable(credit))
+        credits.append(reliable(credit))
         inflow = links.groupBy("root", "p").agg(F.sum("delta").alias("acc"))
-        delta = _reliable(
+        delta = reliable(
             parents.join(inflow, ["root", "p"], "left")
             .select("root", F.col("p").alias("c"),
                     (F.lit(1.0) / F.col("sigma_p") + F.coalesce("acc", F.lit(0.0))).alias("delta")))
@@ -180,7 +175,7 @@ def _root_credits(adj: DataFrame, step: DataFrame, roots: DataFrame) -> DataFram
     total = credits[0]
     for c in credits[1:]:
         total = total.unionByName(c)
-    return _reliable(total.groupBy("src", "dst").agg(F.sum("credit").alias("credit")))
+    return reliable(total.groupBy("src", "dst").agg(F.sum("credit").alias("credit")))
 
 
 # Largest number of (root, vertex) rows one traversal may hold at a level.
@@ -241,8 +236,8 @@ def threshold_labels(scored: DataFrame) -> DataFrame:
     v reaches L' from max(t, t')); the lower envelope of these candidates is
     its new step function.  Rounds repeat until nothing changes.
     """
-    adj = _reliable(adjacency(scored, ["t"]))
-    steps = _reliable(adj.select("v").distinct()
+    adj = reliable(adjacency(scored, ["t"]))
+    steps = reliable(adj.select("v").distinct()
                       .select("v", F.lit(_START).alias("t"), F.col("v").alias("label")))
     n_old = steps.count()
     before = Window.partitionBy("v").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
@@ -257,7 +252,7 @@ def threshold_labels(scored: DataFrame) -> DataFrame:
         envelope = (cand.withColumn("prior", F.min("label").over(before))
                     .where(F.col("prior").isNull() | (F.col("label") < F.col("prior")))
                     .select("v", "t", "label"))
-        new = _reliable(envelope)
+        new = reliable(envelope)
         n_new = new.count()
         if n_new == n_old and new.join(steps, ["v", "t", "label"]).count() == n_new:
             return new
@@ -375,9 +370,9 @@ def betweenness_communities(betweenness: DataFrame) -> tuple[DataFrame, DataFram
         dense, ids = dense_vertex_ids(betweenness)
         members, levels = betweenness_communities(dense)
         return restore_ids(members, ids, ["vertex", "community"]).select("vertex", "community"), levels
-    scored = _reliable(score_edges(betweenness))
+    scored = reliable(score_edges(betweenness))
     steps = threshold_labels(scored)
-    levels = _reliable(sweep_levels(scored, steps))
+    levels = reliable(sweep_levels(scored, steps))
     best = levels.agg(F.max_by("threshold", F.struct("q_num", "threshold")).alias("t")).first()["t"]
     return labels_at(steps, best), levels
 
