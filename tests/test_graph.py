@@ -1,4 +1,4 @@
-"""Graph operators: worked sweep example, and random graphs against plain-Python references."""
+"""Graph operators: worked sweep example, and random graphs against plain-Python versions."""
 
 from __future__ import annotations
 
@@ -110,7 +110,7 @@ def test_worked_example(spark):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_random_graph_against_reference(spark, seed):
+def test_random_graph_against_plain_python(spark, seed):
     edges = random_graph(seed)
     bet, paths = brandes(edges)
     e = _edges(spark, edges)
@@ -124,7 +124,7 @@ def test_random_graph_against_reference(spark, seed):
     assert cc == components(edges)
 
 
-def test_sweep_levels_against_reference(spark):
+def test_sweep_levels_against_plain_python(spark):
     edges = random_graph(4, n=18, p=0.2)
     e = _edges(spark, edges)
     b = graph.edge_betweenness(e)

@@ -86,7 +86,7 @@ def approx_distinct_job(spark: SparkSession, source: str, out_dir: str, rsd: flo
 
 # ---------------------------------------------------- Flajolet-Martin ---
 
-# Reference sketch: 69 hashes h_j(x) = ((j+1) x + 2j + 1) mod 8069, combined
+# Fixed-coefficient sketch: 69 hashes h_j(x) = ((j+1) x + 2j + 1) mod 8069, combined
 # as the median of 23 integer means of 3 registers, scaled by 0.7.
 FM_MODULUS, FM_GROUPS, FM_PER_GROUP, FM_SCALE = 8069, 23, 3, 0.7
 
