@@ -49,18 +49,20 @@ def write_bucketed_batch(df: DataFrame, path: str, batch_id: int, bucket_col: st
     """Write a micro-batch as ``bucket=<b>/batch_id=<id>`` folders, one per value of ``bucket_col``.
 
     Readers interested in a few buckets then list and read only those
-    folders.  Each folder is overwritten, so a replayed batch replaces itself.
+    folders.  One write per batch with dynamic partition overwrite replaces
+    exactly this batch's folders, so a replayed batch replaces itself.
     Returns the buckets written (a short list: the batch's time span).
     """
     df = df.persist()
     try:
         buckets = sorted(r[0] for r in df.select(bucket_col).distinct().collect())
-        for b in buckets:
-            (df.where(F.col(bucket_col) == b).drop(bucket_col)
-             .write.mode("overwrite").parquet(f"{path.rstrip('/')}/bucket={b}/batch_id={batch_id}"))
-        marker = f"{path.rstrip('/')}/_bucketed"
-        if not _exists(df.sparkSession, marker):
-            df.sparkSession.createDataFrame([], "x int").write.mode("overwrite").parquet(marker)
+        if buckets:
+            (df.withColumnRenamed(bucket_col, "bucket").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket", "batch_id").parquet(path))
+            marker = f"{path.rstrip('/')}/_bucketed"
+            if not _exists(df.sparkSession, marker):
+                df.sparkSession.createDataFrame([], "x int").write.mode("overwrite").parquet(marker)
         return buckets
     finally:
         df.unpersist()
