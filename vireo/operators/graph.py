@@ -166,11 +166,13 @@ def _root_credits(adj: DataFrame, step: DataFrame, roots: DataFrame) -> DataFram
                                (F.col("sigma_p") * F.col("delta")).alias("credit"))
                   .groupBy("src", "dst").agg(F.sum("credit").alias("credit")))
         credits.append(reliable(credit))
-        inflow = links.groupBy("root", "p").agg(F.sum("delta").alias("acc"))
-        delta = reliable(
-            parents.join(inflow, ["root", "p"], "left")
-            .select("root", F.col("p").alias("c"),
-                    (F.lit(1.0) / F.col("sigma_p") + F.coalesce("acc", F.lit(0.0))).alias("delta")))
+        # Every parent gets 1/sigma plus its children's delta; parents without
+        # children enter through zero rows, so one aggregate replaces a join.
+        inflow = (links.select("root", "p", "sigma_p", "delta")
+                  .unionByName(parents.withColumn("delta", F.lit(0.0)))
+                  .groupBy("root", "p").agg(F.max("sigma_p").alias("sigma_p"), F.sum("delta").alias("acc")))
+        delta = reliable(inflow.select("root", F.col("p").alias("c"),
+                                       (F.lit(1.0) / F.col("sigma_p") + F.col("acc")).alias("delta")))
         links.unpersist()
     total = credits[0]
     for c in credits[1:]:
