@@ -37,3 +37,18 @@ def test_dense_index_is_order_preserving_and_dense(spark):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = {r.s: r.idx for r in dense_index(df, "s").collect()}
     assert got == {"B": 0, "a": 1, "b": 2, "c": 3}
+
+
+def test_prior_min_with_a_hot_group(spark):
+    from vireo.operators.indexing import prior_min
+    rnd = random.Random(8)
+    rows = [(0 if rnd.random() < 0.7 else rnd.randint(1, 4), t, rnd.randint(0, 50)) for t in range(300)]
+    df = spark.createDataFrame(rows, "g long, t long, x long")
+    got = {(r.g, r.t): r.prior for r in prior_min(df, ["t"], "x", ["g"], n_ranges=5).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        best = None
+        for _, t, x in sorted(r for r in rows if r[0] == g):
+            want[(g, t)] = best
+            best = x if best is None else min(best, x)
+    assert got == want

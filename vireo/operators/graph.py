@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vireo.operators.indexing import dense_index, running_sum
+from vireo.operators.indexing import dense_index, prior_min, running_sum
 from vireo.operators.setjoin import similarity_join, token_sets
 from vireo.session import reliable
 
@@ -242,7 +242,6 @@ def threshold_labels(scored: DataFrame) -> DataFrame:
     steps = reliable(adj.select("v").distinct()
                       .select("v", F.lit(_START).alias("t"), F.col("v").alias("label")))
     n_old = steps.count()
-    before = Window.partitionBy("v").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
     while True:
         neigh = (adj.join(steps.select(F.col("v").alias("w"), F.col("t").alias("tw"), F.col("label").alias("lw")), "w")
                  .select("v", F.greatest("t", "tw").alias("t"), F.col("lw").alias("label")))
@@ -251,7 +250,10 @@ def threshold_labels(scored: DataFrame) -> DataFrame:
                 .select("v", F.greatest("t", "tj").alias("t"), F.col("lj").alias("label")))
         cand = (steps.unionByName(neigh).unionByName(jump)
                 .groupBy("v", "t").agg(F.min("label").alias("label")))
-        envelope = (cand.withColumn("prior", F.min("label").over(before))
+        # The lower envelope: keep a step only if it beats every earlier step.
+        # The running minimum is a parallel scan, so a hub vertex's many
+        # candidate thresholds are spread over several tasks.
+        envelope = (prior_min(cand, ["t"], "label", ["v"])
                     .where(F.col("prior").isNull() | (F.col("label") < F.col("prior")))
                     .select("v", "t", "label"))
         new = reliable(envelope)

@@ -53,3 +53,26 @@ def dense_index(values: DataFrame, col: str, index_col: str = "idx") -> DataFram
     distinct = values.select(col).where(F.col(col).isNotNull()).distinct().withColumn("_one", F.lit(1))
     ranked = running_sum(distinct, [col], ["_one"])
     return ranked.select(col, (F.col("_one_cum") - 1).cast("int").alias(index_col))
+
+
+def prior_min(df: DataFrame, order_cols: list[str], value_col: str, partition_cols: list[str],
+              out_col: str = "prior", n_ranges: int | None = None) -> DataFrame:
+    """Add the minimum of ``value_col`` over the earlier rows of each group (null for the first).
+
+    The same two-pass scan as :func:`running_sum`: ranges of (group, order)
+    compute local minima and each group combines the minima of its earlier
+    ranges, so one group's rows never have to meet in one task.
+    """
+    spark = df.sparkSession
+    n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = reliable(df.repartitionByRange(n, *partition_cols, *order_cols)
+                      .withColumn("_range", F.spark_partition_id()))
+    local = Window.partitionBy("_range", *partition_cols).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranged = ranged.withColumn("_local", F.min(value_col).over(local))
+    totals = ranged.groupBy("_range", *partition_cols).agg(F.min(value_col).alias("_range_min"))
+    earlier = Window.partitionBy(*partition_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", *partition_cols, F.min("_range_min").over(earlier).alias("_offset"))
+    return (ranged.join(offsets, ["_range", *partition_cols])
+            .withColumn(out_col, F.least("_local", "_offset"))
+            .drop("_range", "_local", "_offset"))
