@@ -82,8 +82,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Min-label propagation with pointer jumping: each round a vertex takes the
     least label among itself, its neighbours and its label's label.
-    Returns vertex, component.
+    Returns vertex, component.  Text vertex ids are renumbered to dense
+    integers in vertex order, so the smallest member is unchanged.
     """
+    if not _integral(edges):
+        dense, ids = dense_vertex_ids(edges.select("src", "dst"))
+        return restore_ids(connected_components(dense), ids, ["vertex", "component"]).select("vertex", "component")
     adj = reliable(adjacency(edges))
     labels = reliable(adj.groupBy("v").agg(F.least(F.col("v"), F.min("w")).alias("label")))
     while True:
