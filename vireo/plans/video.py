@@ -213,8 +213,9 @@ def exact_cosine_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.
     return _as_items(similarity_join(rater_tokens(spark, data_dir), "cosine", threshold))
 
 
-def _jaccard_lsh(spark, data_dir, threshold=0.5, bands=25, rows=4):
-    return _as_items(lsh.minhash_join(rater_tokens(spark, data_dir), "jaccard", threshold, bands, rows))
+def _jaccard_lsh(spark, data_dir, threshold=0.5, bands=25, rows=4, tokens=None):
+    tokens = tokens if tokens is not None else rater_tokens(spark, data_dir)
+    return _as_items(lsh.minhash_join(tokens, "jaccard", threshold, bands, rows))
 
 
 # Cosine >= t implies Jaccard >= t^2 on binary vectors; 50 bands of 2 rows
@@ -223,12 +224,12 @@ def _jaccard_lsh(spark, data_dir, threshold=0.5, bands=25, rows=4):
 COSINE_BANDS, COSINE_ROWS = 50, 2
 
 
-def _cosine_lsh(spark, data_dir, threshold=0.5):
-    return _as_items(lsh.minhash_join(rater_tokens(spark, data_dir), "cosine", threshold,
-                                      COSINE_BANDS, COSINE_ROWS))
+def _cosine_lsh(spark, data_dir, threshold=0.5, tokens=None):
+    tokens = tokens if tokens is not None else rater_tokens(spark, data_dir)
+    return _as_items(lsh.minhash_join(tokens, "cosine", threshold, COSINE_BANDS, COSINE_ROWS))
 
 
-def _write_pairs_with_quality(spark, found, truth, out, name):
+def _write_pairs_with_quality(spark, found, truth, out):
     writers.write_csv(found, f"{out}/pairs", ["item_a", "item_b"], header=False)
     schema = T.StructType([T.StructField("item_a", T.LongType()), T.StructField("item_b", T.LongType()),
                            T.StructField("similarity", T.DoubleType())])
@@ -245,8 +246,9 @@ def jaccard_similar_items(spark: SparkSession, data_dir: str, threshold: float =
     and recall against the exact join.
     """
     out = output_dir(spark, out_dir, "jaccard_similar_items")
-    return _write_pairs_with_quality(spark, _jaccard_lsh(spark, data_dir, threshold),
-                                     exact_jaccard_pairs(spark, data_dir, threshold), out, "jaccard")
+    tokens = reliable(rater_tokens(spark, data_dir))
+    return _write_pairs_with_quality(spark, _jaccard_lsh(spark, data_dir, threshold, tokens=tokens),
+                                     _as_items(similarity_join(tokens, "jaccard", threshold)), out)
 
 
 def cosine_similar_items(spark: SparkSession, data_dir: str, threshold: float = 0.5,
@@ -257,18 +259,23 @@ def cosine_similar_items(spark: SparkSession, data_dir: str, threshold: float =
     and recall against the exact join.
     """
     out = output_dir(spark, out_dir, "cosine_similar_items")
-    return _write_pairs_with_quality(spark, _cosine_lsh(spark, data_dir, threshold),
-                                     exact_cosine_pairs(spark, data_dir, threshold), out, "cosine")
+    tokens = reliable(rater_tokens(spark, data_dir))
+    return _write_pairs_with_quality(spark, _cosine_lsh(spark, data_dir, threshold, tokens=tokens),
+                                     _as_items(similarity_join(tokens, "cosine", threshold)), out)
 
 
 def jaccard_lsh_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the Jaccard LSH join against the exact pairs at 0.5."""
-    return evaluate.pair_precision_recall(_jaccard_lsh(spark, data_dir), exact_jaccard_pairs(spark, data_dir))
+    tokens = reliable(rater_tokens(spark, data_dir))
+    return evaluate.pair_precision_recall(_jaccard_lsh(spark, data_dir, tokens=tokens),
+                                          _as_items(similarity_join(tokens, "jaccard", 0.5)))
 
 
 def cosine_lsh_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the cosine LSH join against the exact pairs at 0.5."""
-    return evaluate.pair_precision_recall(_cosine_lsh(spark, data_dir), exact_cosine_pairs(spark, data_dir))
+    tokens = reliable(rater_tokens(spark, data_dir))
+    return evaluate.pair_precision_recall(_cosine_lsh(spark, data_dir, tokens=tokens),
+                                          _as_items(similarity_join(tokens, "cosine", 0.5)))
 
 
 # ---------------------------------------------------------- itemsets ---
