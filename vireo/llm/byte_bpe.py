@@ -26,12 +26,15 @@ from tokenizers import Tokenizer
 
 # How texts fall into pieces that are merged separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# White space in Unicode's sense.
-SPACE = "\t-\r \x85\xa0  -     　"
-# A word with the white space before it.  No piece goes on from a word into white space.
-UNITS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-# Encoded words a Python worker remembers, and the longest it does.
-REMEMBERED, LONGEST = 300_000, 40
+# White space in Unicode's sense, letters whose lower-case form is a letter too, and ASCII punctuation without the apostrophe.
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LETTER = "a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
+MARK = r"!-&(-/:-@\[-`{-~"
+# A word with the white space before it, cut before punctuation that follows letters.  No piece of a
+# tokenizer goes on from a word into white space, or from letters into punctuation.
+UNITS = re.compile(f"[{SPACE}]*(?:[{LETTER}]+(?=[{SPACE}{MARK}]|\\Z)|[^{SPACE}]+)|[{SPACE}]+")
+# Encoded units a Python worker remembers, and the longest it does.
+REMEMBERED, LONGEST = 800_000, 40
 
 
 def byte_characters() -> list[str]:
@@ -62,8 +65,8 @@ def tokenizer_json(ranks: dict[bytes, int], pattern: str = PATTERN) -> str:
 class WordEncoder:
     """Encodes texts word by word and remembers the words it has seen.
 
-    That gives the ids of the whole text as long as no piece of the tokenizer
-    reaches from a word into the white space after it.
+    That gives the ids of the whole text for every tokenizer whose pieces end
+    where ``UNITS`` do.
     """
 
     def __init__(self, definition: str):
@@ -73,7 +76,7 @@ class WordEncoder:
     def __call__(self, text: str) -> bytes:
         """The ids of a text as packed little-endian 32-bit integers."""
         units, known = UNITS.findall(text), self.known
-        new = list({*units} - known.keys())
+        new = [unit for unit in {*units} if unit not in known]
         if len(known) + len(new) > REMEMBERED:
             known.clear()
             new = list({*units})
