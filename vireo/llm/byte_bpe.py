@@ -26,15 +26,10 @@ from tokenizers import Tokenizer
 
 # How texts fall into pieces that are merged separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# White space in Unicode's sense, letters whose lower-case form is a letter too, and ASCII punctuation without the apostrophe.
-SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-LETTER = "a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
-MARK = r"!-&(-/:-@\[-`{-~"
-# A word with the white space before it, cut before punctuation that follows letters.  No piece of a
-# tokenizer goes on from a word into white space, or from letters into punctuation.
-UNITS = re.compile(f"[{SPACE}]*(?:[{LETTER}]+(?=[{SPACE}{MARK}]|\\Z)|[^{SPACE}]+)|[{SPACE}]+")
-# Encoded units a Python worker remembers, and the longest it does.
-REMEMBERED, LONGEST = 800_000, 40
+# A space after anything but white space in Unicode's sense.  No piece of a tokenizer goes on from a word into white space.
+CUT = re.compile("(?<=[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]) ")
+# Encoded words a Python worker remembers, and the longest it does.
+REMEMBERED, LONGEST = 500_000, 40
 
 
 def byte_characters() -> list[str]:
@@ -62,33 +57,42 @@ def tokenizer_json(ranks: dict[bytes, int], pattern: str = PATTERN) -> str:
                        "pre_tokenizer": {"type": "Sequence", "pretokenizers": [pieces, stand_ins]}})
 
 
-class WordEncoder:
-    """Encodes texts word by word and remembers the words it has seen.
+class WordEncoder(dict):
+    """Encodes texts word by word; holds the packed ids of the words it has seen, each with a space before it.
 
     That gives the ids of the whole text for every tokenizer whose pieces end
-    where ``UNITS`` do.
+    before white space.
     """
 
     def __init__(self, definition: str):
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
 
+    def ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def learn(self, word: str) -> bytes:
+        packed = self.ids(" " + word)
+        if len(word) <= LONGEST and not word[-1:].isspace() and word:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = packed
+        return packed
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[-1].isspace():
+            raise ValueError("white space in a row")
+        return self.learn(word)
+
     def __call__(self, text: str) -> bytes:
         """The ids of a text as packed little-endian 32-bit integers."""
-        units, known = UNITS.findall(text), self.known
-        new = [unit for unit in {*units} if unit not in known]
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list({*units})
-        for at in range(0, len(new), 1000):
-            part = new[at:at + 1000]
-            for unit, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[unit] = array("I", encoded.ids).tobytes()
-        packed = b"".join([known[unit] for unit in units])
-        for unit in new:
-            if len(unit) > LONGEST:
-                del known[unit]
-        return packed
+        try:
+            first, *words = text.split(" ")
+            return self.ids(first) + b"".join(map(self.__getitem__, words))
+        except ValueError:
+            # A run of white space must stay in one piece: cut only before it.
+            first, *words = CUT.split(text)
+            return self.ids(first) + b"".join([self.get(word) or self.learn(word) for word in words])
 
 
 @lru_cache(maxsize=2)
