@@ -175,3 +175,14 @@ def test_modularity_of_a_given_partition(spark):
     pruned = _edges(spark, [e for e, b in EXAMPLE_B.items() if b <= 5])
     members = spark.createDataFrame([(v, 1 if v <= 3 else 4) for v in range(1, 8)], "vertex long, community long")
     assert graph.modularity(pruned, members, 9) * 648 == pytest.approx(190)
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_graph_without_edges_gives_empty_results(spark, kind):
+    edges = spark.createDataFrame([], f"src {kind}, dst {kind}, shared long")
+    scores = graph.edge_betweenness(edges)
+    assert scores.columns == ["src", "dst", "betweenness"] and scores.count() == 0
+    members, levels = graph.betweenness_communities(scores)
+    assert members.count() == 0 and levels.count() == 0
+    if kind == "long":
+        assert graph.shortest_paths(edges).count() == 0

@@ -38,6 +38,9 @@ CASES = [
     ("exact_cosine_pairs", video.exact_cosine_pairs, video.EXACT_COSINE_PAIRS_SQL),
     ("user_cooccurrence_edges", video.user_cooccurrence_edges, video.USER_COOCCURRENCE_EDGES_SQL),
     ("user_graph_components", video.user_graph_components, video.USER_GRAPH_COMPONENTS_SQL),
+    ("visits_by_user", streams.visits_by_user, streams.VISITS_BY_USER_SQL),
+    ("active_users_by_window", streams.active_users_by_window, streams.ACTIVE_USERS_BY_WINDOW_SQL),
+    ("also_bought_support", reviews.also_bought_support, reviews.ALSO_BOUGHT_SUPPORT_SQL),
     ("ingest_post_stream", streams.ingest_post_stream, streams.INGEST_POST_STREAM_SQL),
     ("parse_user_id_stream", streams.parse_user_id_stream, streams.PARSE_USER_ID_STREAM_SQL),
     ("hashtag_counts_by_arrival", streams.hashtag_counts_by_arrival, streams.HASHTAG_COUNTS_BY_ARRIVAL_SQL),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from vireo.session import build_session
 from vireo.operators import ratings
 from vireo.plans import loads, reviews
 
@@ -117,3 +118,20 @@ def test_jobs_refuse_folders_they_did_not_write(spark, data_root, workdir):
     with pytest.raises(ValueError):
         loads.load_product_meta(spark, f"{data_root}/sf0.001", out_dir=foreign)
     assert os.path.exists(f"{foreign}/keep.txt")
+
+
+def test_quality_against_a_given_file_of_pairs(spark, data_root, workdir):
+    data = f"{data_root}/sf0.001"
+    found = reviews.similar_reviewed_products(spark, data, 0.2).select("asin_b", "asin_a")
+    found.write.option("header", True).csv(f"{workdir}/truth")
+    row = reviews.similar_products_truth_quality(spark, data, f"{workdir}/truth", 0.2).first()
+    assert row.n_found == row.n_truth == row.tp == found.count() > 0 and row.precision == row.recall == 1.0
+
+
+def test_launcher_keeps_its_partition_count(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "17")
+    try:
+        assert build_session(None).conf.get("spark.sql.shuffle.partitions") == "17"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

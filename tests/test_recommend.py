@@ -106,3 +106,12 @@ def test_als_grid_on_data_meets_baseline(spark, data_root):
     assert min(values) == pytest.approx(0.0) and max(values) == pytest.approx(5.0)
     hist = video.als_error_histogram(spark, d).collect()
     assert sum(r.n for r in hist) == len(values)
+
+
+def test_rescaled_predictions_stay_in_range(spark):
+    rng = random.Random(5)
+    for _ in range(20):
+        low, high = sorted((rng.uniform(-2, 3), rng.uniform(3, 7)))
+        pred = spark.createDataFrame([(low,), (high,)], "prediction double")
+        first, last = sorted(r.prediction for r in recommend.rescale(pred, low, high).collect())
+        assert first == 0.0 and last <= 5.0 and math.isclose(last, 5.0)

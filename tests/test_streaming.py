@@ -6,15 +6,17 @@ import datetime
 import glob
 import os
 import shutil
+import time
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
+from vireo.functions.hashing import trailing_zeros_62
 from vireo.streaming import ids as id_jobs
 from vireo.streaming import posts as post_jobs
-from vireo.streaming import sinks
+from vireo.streaming.sources import read_line_source
 
 
 def split_into_files(spark, src, dest, order_col, n_chunks):
@@ -54,25 +56,64 @@ def test_tag_counts_same_for_any_split_and_after_restart(spark, data_root, workd
     assert rows_of(resumed) == rows_of(whole)
 
 
-def test_event_time_counts_keep_late_posts(spark, data_root, workdir, post_chunks):
+def test_order_and_age_of_files_do_not_matter(spark, data_root, workdir, post_chunks):
     stream_dir = f"{workdir}/posts_in"
     copy_chunks(spark, post_chunks, stream_dir)
-    split = post_jobs.hashtag_counts_job(spark, stream_dir, f"{workdir}/ev", "created_at", post_jobs.EVENT_DELAY,
-                                         max_files_per_trigger=1)
-    batch = post_jobs.hashtag_window_counts(spark.read.parquet(f"{data_root}/sf0.001/posts.parquet"),
-                                            "created_at", watermark=None)
-    assert rows_of(split) == rows_of(batch)
+    now = time.time()
+    # The latest posts come in the oldest file; ten days lie between two files.
+    for age, name in enumerate(sorted(os.listdir(stream_dir))):
+        os.utime(f"{stream_dir}/{name}", (now - age * 864_000,) * 2)
+    posts = spark.read.parquet(f"{data_root}/sf0.001/posts.parquet")
+    for column in ("received_at", "created_at"):
+        split = post_jobs.hashtag_counts_job(spark, stream_dir, f"{workdir}/{column}", column, max_files_per_trigger=1)
+        assert rows_of(split) == rows_of(post_jobs.hashtag_window_counts(posts, column))
+
+
+def test_old_file_is_ingested_after_a_newer_one(spark, data_root, workdir, post_chunks):
+    stream_dir, out = f"{workdir}/posts_in", f"{workdir}/ingest"
+    copy_chunks(spark, post_chunks[:3], stream_dir)
+    post_jobs.ingest_posts_job(spark, stream_dir, out).count()
+    copy_chunks(spark, post_chunks[3:], stream_dir)
+    for path in post_chunks[3:]:
+        os.utime(f"{stream_dir}/{os.path.basename(path)}.parquet", (time.time() - 864_000,) * 2)
+    whole = spark.read.parquet(f"{data_root}/sf0.001/posts.parquet").count()
+    assert post_jobs.ingest_posts_job(spark, stream_dir, out).count() == whole
+
+
+def test_trending_ranks_by_count_then_tag(spark):
+    start = datetime.datetime(2024, 1, 1)
+    counts = spark.createDataFrame([(start, start, "#b", 2), (start, start, "#a", 2), (start, start, "#c", 5)],
+                                   "window_start timestamp, window_end timestamp, tag string, n long")
+    assert sorted((r["rank"], r.tag, r.n_tags) for r in post_jobs.trending(counts, 2).collect()) == [(1, "#c", 3), (2, "#a", 3)]
 
 
-def test_trending_emitted_per_trigger_matches_final_ranking(spark, workdir, post_chunks):
+def test_posts_are_kept_once_as_first_delivered(spark, data_root, workdir, post_chunks):
     stream_dir = f"{workdir}/posts_in"
-    copy_chunks(spark, post_chunks, stream_dir)
-    out = f"{workdir}/trend"
-    counts = post_jobs.hashtag_counts_job(spark, stream_dir, out, top_k=5, max_files_per_trigger=2)
-    final = post_jobs.trending(counts, 5)
-    emitted = sinks.latest(spark, f"{out}/trending", post_jobs.TREND_SCHEMA, ["window_start", "rank"])
-    assert rows_of(final.select("window_start", "rank", "n", "n_tags")) == \
-        rows_of(emitted.select("window_start", "rank", "n", "n_tags"))
+    copy_chunks(spark, post_chunks[::-1], stream_dir)
+    kept = post_jobs.deduplicated_posts_job(spark, stream_dir, f"{workdir}/once", max_files_per_trigger=1).collect()
+    first = {}
+    for row in spark.read.parquet(f"{data_root}/sf0.001/posts.parquet").collect():
+        if row.post_id not in first or row.received_at < first[row.post_id]:
+            first[row.post_id] = row.received_at
+    assert {r.post_id: r.received_at for r in kept} == first and len(kept) == len(first)
+
+
+def test_visits_from_plain_text_lines(spark, workdir):
+    os.makedirs(f"{workdir}/lines")
+    with open(f"{workdir}/lines/a.txt", "w") as f:
+        f.write("42\n +042\nx\n7\n\n42 \n")
+    lines = read_line_source(spark, "text", path=f"{workdir}/lines")
+    assert sorted(map(tuple, id_jobs.visits_job(lines, f"{workdir}/visits").collect())) == [(7, 1), (42, 3)]
+
+
+def test_estimator_is_unbiased(spark):
+    def estimate(ids):
+        aggs = [F.max(trailing_zeros_62(F.xxhash64("user_id", F.lit(j)))).alias(f"z{j}") for j in range(id_jobs.FM64_HASHES)]
+        return ids.groupBy("g").agg(*aggs).select("g", (F.pow(F.lit(2.0), id_jobs._median_of_group_means(
+            [F.col(f"z{j}").cast("double") for j in range(id_jobs.FM64_HASHES)], id_jobs.FM64_PER_GROUP, False))
+            / id_jobs.FM64_BIAS).alias("e"))
+    ratios = sorted(r.e / 1000 for r in estimate(spark.range(100_000).selectExpr("id % 100 as g", "hash(id) as user_id")).collect())
+    assert 0.85 < ratios[50] < 1.15 and ratios[0] > 0.5 and ratios[-1] < 2
 
 
 def test_hashtag_rules(spark):
@@ -80,7 +121,7 @@ def test_hashtag_rules(spark):
     # Made-up posts exercising case, a bare '#', 'x#b', trailing punctuation and the language filter.
     posts = spark.createDataFrame([(t, "en", "#a #a #A x#b #"), (t, "ar", "#a"), (t, None, "#a,")],
                                   "received_at timestamp, lang string, text string")
-    counts = post_jobs.hashtag_window_counts(posts, watermark=None)
+    counts = post_jobs.hashtag_window_counts(posts)
     one = counts.where(F.col("window_start") == datetime.datetime(2024, 1, 1, 0, 0, 0))
     assert sorted((r.tag, r.n) for r in one.collect()) == [("#", 1), ("#A", 1), ("#a", 2), ("#a,", 1)]
     assert counts.select("window_start").distinct().count() == 60

@@ -21,7 +21,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir")
     parser.add_argument("out_dir")
     parser.add_argument("--master", default=None, help="default: the launcher's master")
-    parser.add_argument("--shuffle-partitions", type=int, default=200)
+    parser.add_argument("--shuffle-partitions", type=int, default=None, help="default: the launcher's number")
     parser.add_argument("--format", default="parquet")
     args = parser.parse_args(argv)
     spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions)

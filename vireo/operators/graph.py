@@ -148,12 +148,12 @@ def bfs_levels(edges: DataFrame, roots: DataFrame | None = None) -> tuple[DataFr
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Hop distance and number of shortest paths for every ordered pair of connected vertices."""
     _, levels = bfs_levels(edges)
-    parts = [lv.select("root", "vertex", F.lit(d).cast("int").alias("depth"), "n_paths")
-             for d, lv in enumerate(levels) if d > 0]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    out = None
+    for d, level in enumerate(levels):
+        part = level.select("root", "vertex", F.lit(d).cast("int").alias("depth"), "n_paths")
+        out = part if out is None else out.unionByName(part)
+    # Level 0 holds the roots themselves.
+    return out.where(F.col("depth") > 0)
 
 
 def _root_credits(adj: DataFrame, step: DataFrame, roots: DataFrame) -> DataFrame:
@@ -178,8 +178,9 @@ def _root_credits(adj: DataFrame, step: DataFrame, roots: DataFrame) -> DataFram
         delta = reliable(inflow.select("root", F.col("p").alias("c"),
                                        (F.lit(1.0) / F.col("sigma_p") + F.col("acc")).alias("delta")))
         links.unpersist()
-    total = credits[0]
-    for c in credits[1:]:
+    # Starts without rows, which is all there is in a graph without edges.
+    total = adj.select(F.col("v").alias("src"), F.col("w").alias("dst"), F.lit(0.0).alias("credit")).where(F.lit(False))
+    for c in credits:
         total = total.unionByName(c)
     return reliable(total.groupBy("src", "dst").agg(F.sum("credit").alias("credit")))
 

@@ -98,11 +98,10 @@ class IndexedRatings:
 # Ratings per ALS block: blocks grow with the data instead of a fixed count, so
 # small inputs do not pay for idle blocks and large ones keep tasks bounded.
 RATINGS_PER_BLOCK = 500_000
-MAX_BLOCKS = 4000
 
 
 def als_blocks(n_ratings: int) -> int:
-    return max(2, min(MAX_BLOCKS, -(-n_ratings // RATINGS_PER_BLOCK)))
+    return max(2, -(-n_ratings // RATINGS_PER_BLOCK))
 
 
 def index_for_als(train: DataFrame, pairs: DataFrame) -> IndexedRatings:
@@ -166,7 +165,9 @@ def rescale(pred: DataFrame, mn: float, mx: float, lo: float = 0.0, hi: float =
     if mx == mn:
         value = F.lit((lo + hi) / 2.0)
     else:
-        value = F.lit(lo) + (F.col("prediction") - F.lit(mn)) * F.lit((hi - lo) / (mx - mn))
+        # Multiplied first and clamped: a rounded quotient could push the top value past ``hi``.
+        value = F.lit(lo) + (F.col("prediction") - F.lit(mn)) * F.lit(hi - lo) / F.lit(mx - mn)
+        value = F.greatest(F.lit(lo), F.least(F.lit(hi), value))
     return pred.withColumn("prediction", value.cast("double"))
 
 

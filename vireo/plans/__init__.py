@@ -17,7 +17,7 @@ JOBS = {
         (reviews, ["product_rating_report", "brand_rating_report", "reviewer_baskets", "product_baskets",
                    "frequent_products_by_reviewer", "frequent_reviewers_by_product", "pair_candidate_support",
                    "frequent_brand_sets", "similar_reviewed_products", "similar_reviewed_products_lsh",
-                   "cosine_similar_reviewed_products", "reviewer_cooccurrence_edges", "reviewer_graph_components",
+                   "cosine_similar_reviewed_products", "also_bought_support", "similar_products_truth_quality", "reviewer_cooccurrence_edges", "reviewer_graph_components",
                    "reviewer_graph_betweenness", "reviewer_communities"]),
         (video, ["video_item_avg_rating", "rating_matrix", "training_ratings", "user_rating_stats",
                  "user_pearson_weights", "user_cf_predictions", "user_cf_rmse", "user_cf_error_histogram",
@@ -30,7 +30,7 @@ JOBS = {
                  "community_sweep_levels"]),
         (streams, ["ingest_post_stream", "parse_user_id_stream", "hashtag_counts_by_arrival",
                    "hashtag_counts_by_event_time", "trending_hashtags", "trending_hashtags_by_event_time",
-                   "running_avg_post_length", "distinct_user_estimate", "fm_sketch_estimate",
+                   "running_avg_post_length", "deduplicated_posts", "visits_by_user", "active_users_by_window", "distinct_user_estimate", "fm_sketch_estimate",
                    "distinct_users_exact", "distinct_users_approx"]),
     ]
     for name in names

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vireo.operators import graph, lsh, ratings
+from vireo.operators import evaluate, graph, lsh, ratings
 from vireo.operators.itemsets import (baskets, frequent_itemsets, itemset_report_lines,
                                       pair_candidate_support as pair_support)
-from vireo.operators.setjoin import similarity_join, token_sets
+from vireo.operators.setjoin import pair_overlap, similarity_join, token_sets
 from vireo.plans.common import output_dir
 from vireo.session import reliable
 from vireo.sources import readers, writers
@@ -31,20 +31,19 @@ def product_rating_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     Every review row counts, copies included; metadata is not read.
     """
     out = output_dir(spark, out_dir, "product_rating_report")
-    means = ratings.item_avg_rating(_reviews(spark, data_dir).select("asin", "overall"))
+    means = reliable(ratings.item_avg_rating(_reviews(spark, data_dir).select("asin", "overall")))
     writers.write_csv(means, f"{out}/csv", ["asin"])
-    schema = T.StructType([T.StructField("asin", T.StringType()), T.StructField("rating_avg", T.DoubleType())])
-    return writers.read_csv(spark, f"{out}/csv", schema)
+    return means
 
 
 def brand_rating_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mean review rating per brand (reviews joined to metadata); a headed CSV sorted by brand."""
     out = output_dir(spark, out_dir, "brand_rating_report")
-    means = ratings.brand_avg_rating(_reviews(spark, data_dir), readers.product_meta(spark, data_dir))
+    means = reliable(ratings.brand_avg_rating(_reviews(spark, data_dir), readers.product_meta(spark, data_dir)))
     # Already sorted by the brand as written; the label drops commas afterwards.
     writers.write_csv(means, f"{out}/csv")
-    schema = T.StructType([T.StructField("brand", T.StringType()), T.StructField("rating_avg", T.DoubleType())])
-    return writers.read_csv(spark, f"{out}/csv", schema)
+    # The rows themselves: text files cannot tell an empty label from a missing one.
+    return means
 
 
 # ----------------------------------------------------------- baskets ---
@@ -145,6 +144,48 @@ def similar_reviewed_products_lsh(spark: SparkSession, data_dir: str, threshold:
     return writers.read_csv(spark, f"{out}/pairs", schema, header=False)
 
 
+# ------------------------------------------------- given product pairs ---
+
+def also_bought_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop's also-bought links as distinct pairs asin_a < asin_b."""
+    links = readers.product_meta(spark, data_dir).select("asin", F.explode("also_bought").alias("other"))
+    return (links.where(F.col("asin") != F.col("other"))
+            .select(F.least("asin", "other").alias("asin_a"), F.greatest("asin", "other").alias("asin_b")).distinct())
+
+
+def also_bought_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reviewers reviewed both products of each also-bought pair; 0 where nobody did."""
+    pairs = reliable(also_bought_pairs(spark, data_dir))
+    shared = pair_overlap(pairs.toDF("set_a", "set_b"), reviewer_tokens(spark, data_dir)).select(
+        F.col("set_a").alias("asin_a"), F.col("set_b").alias("asin_b"), "overlap")
+    return pairs.join(shared, ["asin_a", "asin_b"], "left").select(
+        "asin_a", "asin_b", F.coalesce("overlap", F.lit(0)).cast("bigint").alias("support"))
+
+
+def similar_products_truth_quality(spark: SparkSession, data_dir: str, truth_path: str | None = None,
+                                   threshold: float = 0.5) -> DataFrame:
+    """Precision and recall of the similar reviewed products against given true pairs.
+
+    ``truth_path`` names a headed CSV file of id pairs; without it the shop's
+    also-bought links are the truth.
+    """
+    if truth_path:
+        given = readers.read_pairs(spark, truth_path, id_type="string")
+        truth = given.select(F.least("item_a", "item_b").alias("asin_a"), F.greatest("item_a", "item_b").alias("asin_b"))
+    else:
+        truth = also_bought_pairs(spark, data_dir)
+    return evaluate.pair_precision_recall(similar_reviewed_products(spark, data_dir, threshold), truth, ("asin_a", "asin_b"))
+
+
+ALSO_BOUGHT_SUPPORT_SQL = """
+WITH l AS (SELECT asin, unnest(also_bought) AS other FROM product_meta),
+p AS (SELECT DISTINCT least(asin, other) AS asin_a, greatest(asin, other) AS asin_b FROM l WHERE asin <> other),
+r AS (SELECT DISTINCT asin, reviewer_id FROM product_reviews)
+SELECT asin_a, asin_b, (SELECT count(*) FROM r x JOIN r y USING (reviewer_id) WHERE x.asin = asin_a AND y.asin = asin_b) AS support
+FROM p
+"""
+
+
 # ------------------------------------------------------------- graph ---
 
 def reviewer_cooccurrence_edges(spark: SparkSession, data_dir: str, min_shared: int = 7) -> DataFrame:

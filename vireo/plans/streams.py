@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vireo.plans.common import output_dir
 from vireo.streaming import ids as id_jobs
 from vireo.streaming import posts as post_jobs
-from vireo.streaming.sources import table_glob
+from vireo.streaming.sources import read_id_stream, table_glob
 
 
 def _posts(data_dir):
@@ -32,20 +32,19 @@ def ingest_post_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
 def hashtag_counts_by_arrival(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tag counts per sliding two-minute arrival-time window, Arabic-language posts excluded."""
     out = output_dir(spark, out_dir, "hashtag_counts_by_arrival")
-    return post_jobs.hashtag_counts_job(spark, _posts(data_dir), out, "received_at", post_jobs.ARRIVAL_DELAY)
+    return post_jobs.hashtag_counts_job(spark, _posts(data_dir), out, "received_at")
 
 
 def hashtag_counts_by_event_time(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tag counts per sliding two-minute posting-time window, posts up to six hours late included."""
+    """Tag counts per sliding two-minute posting-time window, late posts included."""
     out = output_dir(spark, out_dir, "hashtag_counts_by_event_time")
-    return post_jobs.hashtag_counts_job(spark, _posts(data_dir), out, "created_at", post_jobs.EVENT_DELAY)
+    return post_jobs.hashtag_counts_job(spark, _posts(data_dir), out, "created_at")
 
 
 def trending_hashtags(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
     """Top tags and the number of distinct tags in every sliding arrival-time window."""
     out = output_dir(spark, out_dir, "trending_hashtags")
-    counts = post_jobs.hashtag_counts_job(spark, _posts(data_dir), out, "received_at",
-                                          post_jobs.ARRIVAL_DELAY, top_k=k)
+    counts = post_jobs.hashtag_counts_job(spark, _posts(data_dir), out, "received_at")
     return post_jobs.trending(counts, k)
 
 
@@ -53,8 +52,7 @@ def trending_hashtags_by_event_time(spark: SparkSession, data_dir: str, k: int =
                                     out_dir: str | None = None) -> DataFrame:
     """Top tags and the number of distinct tags in every sliding posting-time window."""
     out = output_dir(spark, out_dir, "trending_hashtags_by_event_time")
-    counts = post_jobs.hashtag_counts_job(spark, _posts(data_dir), out, "created_at",
-                                          post_jobs.EVENT_DELAY, top_k=k)
+    counts = post_jobs.hashtag_counts_job(spark, _posts(data_dir), out, "created_at")
     return post_jobs.trending(counts, k)
 
 
@@ -63,6 +61,21 @@ def running_avg_post_length(spark: SparkSession, data_dir: str, out_dir: str | N
     return post_jobs.running_avg_job(spark, _posts(data_dir), output_dir(spark, out_dir, "running_avg_post_length"))
 
 
+def deduplicated_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each post of the feed once, as first delivered."""
+    return post_jobs.deduplicated_posts_job(spark, _posts(data_dir), output_dir(spark, out_dir, "deduplicated_posts"))
+
+
+def visits_by_user(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Number of visits of each user, from the lines of the id stream alone."""
+    return id_jobs.visits_job(read_id_stream(spark, _lines(data_dir)), output_dir(spark, out_dir, "visits_by_user"))
+
+
+def active_users_by_window(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Number of distinct users in every sliding two-minute window of the id stream."""
+    return id_jobs.active_users_job(spark, _lines(data_dir), output_dir(spark, out_dir, "active_users_by_window"))
+
+
 def parse_user_id_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Integer user ids of the valid lines of the id stream; bad lines are quarantined."""
     ids, _ = id_jobs.parse_ids_job(spark, _lines(data_dir), output_dir(spark, out_dir, "parse_user_id_stream"))
@@ -121,6 +134,16 @@ FROM (SELECT seq_no, trim(line, ' ' || chr(9) || chr(13) || chr(10)) AS s FROM u
 
 PARSE_USER_ID_STREAM_SQL = f"SELECT seq_no, user_id FROM ({_PARSED}) p WHERE user_id IS NOT NULL"
 
+VISITS_BY_USER_SQL = f"SELECT user_id, count(*) AS n_visits FROM ({_PARSED}) p WHERE user_id IS NOT NULL GROUP BY user_id"
+
+ACTIVE_USERS_BY_WINDOW_SQL = f"""
+WITH v AS (SELECT l.arrived_at, p.user_id FROM ({_PARSED}) p JOIN user_id_lines l USING (seq_no) WHERE p.user_id IS NOT NULL),
+w AS (SELECT (epoch_us(arrived_at) // 2000000) * 2000000 - k * 2000000 AS start_us, user_id FROM v, range(60) r(k))
+SELECT make_timestamp(start_us) AS window_start, make_timestamp(start_us + 120000000) AS window_end,
+       count(DISTINCT user_id) AS n_users
+FROM w GROUP BY start_us
+"""
+
 DISTINCT_USERS_EXACT_SQL = f"""
 SELECT count(*) AS n_lines, count(user_id) AS n_valid, count(DISTINCT user_id) AS n_distinct FROM ({_PARSED}) p
 """

@@ -51,7 +51,8 @@ def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating matrix minus every held-out (user, game) pair."""
-    return ratings.holdout_split(rating_matrix(spark, data_dir), holdout(spark, data_dir))
+    # Every held-out pair goes, also one whose own rating is missing.
+    return ratings.holdout_split(rating_matrix(spark, data_dir), readers.video_holdout(spark, data_dir))
 
 
 def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +106,6 @@ _PRED_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructFie
 GRID_RANKS = (3, 5)
 GRID_REGS = (0.5, 0.7, 1.0)
 GRID_ITERS = tuple(range(10, 16))
-_grid_memo: dict = {}
 
 
 def _als_inputs(spark: SparkSession, data_dir: str):
@@ -114,28 +114,25 @@ def _als_inputs(spark: SparkSession, data_dir: str):
     return recommend.index_for_als(train, truth), truth
 
 
-def als_grid(spark: SparkSession, data_dir: str, seed: int = 42,
-             parallelism: int | None = None) -> recommend.GridResult:
-    """The 36-point grid search; remembered per (data folder, seed) within the process."""
-    key = (data_dir.rstrip("/"), seed, GRID_RANKS, GRID_REGS, GRID_ITERS)
-    if key not in _grid_memo:
-        data, truth = _als_inputs(spark, data_dir)
-        _grid_memo[key] = recommend.als_grid_search(data, truth, GRID_RANKS, GRID_REGS, GRID_ITERS,
-                                                    seed=seed, parallelism=parallelism)
-    return _grid_memo[key]
+def _als_grid(spark: SparkSession, data_dir: str, seed: int):
+    """The 36-point grid search with the inputs it ran on."""
+    data, truth = _als_inputs(spark, data_dir)
+    return recommend.als_grid_search(data, truth, GRID_RANKS, GRID_REGS, GRID_ITERS, seed=seed), data, truth
+
+
+def _grid_table(spark: SparkSession, result: recommend.GridResult) -> DataFrame:
+    return spark.createDataFrame(result.rows, "rank INT, reg DOUBLE, iters INT, rmse DOUBLE, selected BOOLEAN")
 
 
 def als_grid_rmse(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Held-out RMSE of the rescaled factor-model predictions at every grid point."""
-    result = als_grid(spark, data_dir, seed)
-    schema = "rank INT, reg DOUBLE, iters INT, rmse DOUBLE, selected BOOLEAN"
-    return spark.createDataFrame(result.rows, schema)
+    return _grid_table(spark, _als_grid(spark, data_dir, seed)[0])
 
 
-def _als_best_predictions(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    rank, reg, iters = als_grid(spark, data_dir, seed).best
-    data, truth = _als_inputs(spark, data_dir)
-    return recommend.als_rescaled_predictions(data, truth, rank, reg, iters, seed)
+def _als_best_predictions(spark: SparkSession, data_dir: str, seed: int = 42):
+    """Predictions of the best grid point, and the grid."""
+    result, data, truth = _als_grid(spark, data_dir, seed)
+    return recommend.als_rescaled_predictions(data, truth, *result.best, seed), result
 
 
 def als_predictions(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
@@ -145,25 +142,24 @@ def als_predictions(spark: SparkSession, data_dir: str, seed: int = 42, out_dir:
     reports the chosen grid point, the RMSE and the five-bucket error counts.
     """
     out = output_dir(spark, out_dir, "als_predictions")
-    pred = _als_best_predictions(spark, data_dir, seed)
+    pred, result = _als_best_predictions(spark, data_dir, seed)
+    pred = reliable(pred.select("user_id", "item_id", "prediction"))
     writers.write_csv(pred, f"{out}/predictions", ["user_id", "item_id"], header=False)
-    written = writers.read_csv(spark, f"{out}/predictions", _PRED_SCHEMA, header=False)
     truth = holdout(spark, data_dir)
-    grid = als_grid_rmse(spark, data_dir, seed)
-    writers.write_csv(grid.where("selected"), f"{out}/chosen")
-    writers.write_csv(evaluate.rmse(written, truth), f"{out}/rmse")
-    writers.write_csv(evaluate.error_histogram(written, truth), f"{out}/error_histogram", ["bucket"])
-    return written
+    writers.write_csv(_grid_table(spark, result).where("selected"), f"{out}/chosen")
+    writers.write_csv(evaluate.rmse(pred, truth), f"{out}/rmse")
+    writers.write_csv(evaluate.error_histogram(pred, truth), f"{out}/error_histogram", ["bucket"])
+    return pred
 
 
 def als_holdout_rmse(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """RMSE of the chosen factor model's rescaled predictions on the held-out pairs."""
-    return evaluate.rmse(_als_best_predictions(spark, data_dir, seed), holdout(spark, data_dir))
+    return evaluate.rmse(_als_best_predictions(spark, data_dir, seed)[0], holdout(spark, data_dir))
 
 
 def als_error_histogram(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Five-bucket absolute error counts of the chosen factor model's rescaled predictions."""
-    return evaluate.error_histogram(_als_best_predictions(spark, data_dir, seed), holdout(spark, data_dir))
+    return evaluate.error_histogram(_als_best_predictions(spark, data_dir, seed)[0], holdout(spark, data_dir))
 
 
 def als_fixed_predictions(spark: SparkSession, data_dir: str, rank: int = 5, reg: float = 0.5,

@@ -8,6 +8,7 @@ session runs in local mode and none was configured.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -24,20 +25,24 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    # Checkpoints of finished rounds leave the shared folder with their DataFrames.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
 def build_session(master: str | None = "local[*]", app: str = "vireo",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
-    ``master=None`` leaves the master to the launcher (spark-submit).
+    ``master=None`` leaves the master to the launcher (spark-submit), and
+    without ``shuffle_partitions`` the launcher's or session's number stays.
     """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
     conf.update(extra or {})
@@ -60,7 +65,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
-            if not sc.master.startswith("local"):
+            if not re.fullmatch(r"local(\[.*\])?", sc.master):
                 raise RuntimeError(
                     "set spark.checkpoint.dir to a shared folder before running vireo jobs")
             root = tempfile.mkdtemp(prefix="vireo-")

@@ -3,7 +3,7 @@ and Flajolet-Martin sketches held in bounded streaming state."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,6 +11,7 @@ from vireo.functions.hashing import lowest_set_bit, trailing_zeros_62
 from vireo.functions.text import parse_strict_long
 from vireo.session import claim_output
 from vireo.streaming import sinks
+from vireo.streaming.slots import SLOTS_PER_WINDOW, time_slot, window_bounds
 from vireo.streaming.sources import read_id_stream
 
 
@@ -84,6 +85,56 @@ def approx_distinct_job(spark: SparkSession, source: str, out_dir: str, rsd: flo
                               max_files_per_trigger)
 
 
+def visits(lines: DataFrame) -> DataFrame:
+    """Number of valid lines per user id: user_id, n_visits.  Needs only the column ``line``."""
+    return (lines.select(parse_strict_long(F.col("line")).alias("user_id")).where(F.col("user_id").isNotNull())
+            .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_visits")))
+
+
+VISITS_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("n_visits", T.LongType())])
+
+
+def visits_job(lines: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
+    """Count visits over any stream with a ``line`` column.
+
+    Each batch's counts are stored under its batch id, so a repeated batch
+    replaces itself and the order of lines does not matter.
+    """
+    spark = lines.sparkSession
+    claim_output(spark, out_dir)
+    path = f"{out_dir}/visits"
+    sinks.run(lines.select("line").writeStream.foreachBatch(lambda batch, i: sinks.write_batch(visits(batch), path, i)),
+              f"{out_dir}/_checkpoints/visits", trigger)
+    return sinks.read_batches(spark, path, VISITS_SCHEMA).groupBy("user_id").agg(F.sum("n_visits").alias("n_visits"))
+
+
+ACTIVE_SCHEMA = T.StructType([T.StructField("slot", T.LongType()), T.StructField("user_id", T.LongType())])
+
+
+def active_users(slots: DataFrame) -> DataFrame:
+    """Distinct users per sliding window from (slot, user_id): window_start, window_end, n_users.
+
+    A user's slot only counts in the windows that do not hold their slot before
+    it, so every window counts a user once without comparing users.
+    """
+    before = F.lag("slot").over(Window.partitionBy("user_id").orderBy("slot"))
+    first = F.greatest(F.col("slot") - SLOTS_PER_WINDOW + 1, F.coalesce(before + 1, F.lit(-2**62)))
+    started = slots.distinct().withColumn("first", first).select(F.explode(F.sequence("first", "slot")).alias("slot"))
+    return started.groupBy("slot").agg(F.count(F.lit(1)).alias("n_users")).select(*window_bounds(), "n_users")
+
+
+def active_users_job(spark: SparkSession, source: str, out_dir: str, trigger: dict | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Count the distinct users of every sliding window of the id stream, in whatever order lines come."""
+    claim_output(spark, out_dir)
+    path = f"{out_dir}/active"
+    lines = read_id_stream(spark, source, max_files_per_trigger)
+    seen = lines.select(time_slot("arrived_at").alias("slot"), parse_strict_long(F.col("line")).alias("user_id"))
+    sinks.run(seen.where(F.col("user_id").isNotNull()).writeStream.foreachBatch(
+        lambda batch, i: sinks.write_batch(batch.distinct(), path, i)), f"{out_dir}/_checkpoints/active", trigger)
+    return active_users(sinks.read_batches(spark, path, ACTIVE_SCHEMA).drop("batch_id"))
+
+
 # ---------------------------------------------------- Flajolet-Martin ---
 
 # Fixed-coefficient sketch: 69 hashes h_j(x) = ((j+1) x + 2j + 1) mod 8069, combined
@@ -131,8 +182,8 @@ def fm_sketch_job(spark: SparkSession, source: str, out_dir: str, trigger: dict
 
 # Bounded-state estimator with 64-bit hashes: 64 seeded xxhash64 functions,
 # register = most trailing zeros seen; 8 groups of 8 averaged in the log
-# domain, median across groups, divided by the Flajolet-Martin constant.
-FM64_HASHES, FM64_PER_GROUP, FM_PHI = 64, 8, 0.77351
+# domain, median across groups, divided by the bias of 2^(mean of the maxima).
+FM64_HASHES, FM64_PER_GROUP, FM64_BIAS = 64, 8, 1.26
 
 
 def fm_estimate_job(spark: SparkSession, source: str, out_dir: str, trigger: dict | None = None,
@@ -144,7 +195,7 @@ def fm_estimate_job(spark: SparkSession, source: str, out_dir: str, trigger: dic
     def finish(batch: DataFrame) -> DataFrame:
         med = _median_of_group_means([F.col(f"z{j}").cast("double") for j in range(FM64_HASHES)],
                                      FM64_PER_GROUP, False)
-        return batch.select(F.round(F.pow(F.lit(2.0), med) / F.lit(FM_PHI)).cast("bigint").alias("estimate"))
+        return batch.select(F.round(F.pow(F.lit(2.0), med) / F.lit(FM64_BIAS)).cast("bigint").alias("estimate"))
 
     schema = T.StructType([T.StructField("estimate", T.LongType())])
     return _global_stream_job(spark, source, out_dir, "fm_estimate", aggs, finish, schema, trigger,

@@ -14,17 +14,9 @@ from vireo.functions.text import hashtag_tokens, utf16_length
 from vireo.session import claim_output
 from vireo.sources import schemas
 from vireo.streaming import sinks
+from vireo.streaming.slots import SLOTS_PER_WINDOW, time_slot, window_bounds
 from vireo.streaming.sources import read_post_stream
 
-# Windows are 120 s long and start every 2 s (aligned to the epoch), so each
-# instant lies in 60 windows.
-WINDOW, SLIDE = "120 seconds", "2 seconds"
-# Arrival-time windows: rows come in arrival order, so a short delay suffices.
-ARRIVAL_DELAY = "2 minutes"
-# Event-time windows: posts arrive up to six hours after they were written.
-EVENT_DELAY = "6 hours 5 minutes"
-
-
 def tag_occurrences(posts: DataFrame, time_col: str, exclude_lang: str | None = "ar") -> DataFrame:
     """One row (ts, tag) per hashtag occurrence: tokens split on ' ' that start with '#'.
 
@@ -36,75 +28,73 @@ def tag_occurrences(posts: DataFrame, time_col: str, exclude_lang: str | None =
             .where(F.col("tag").startswith("#")))
 
 
-def hashtag_window_counts(posts: DataFrame, time_col: str = "received_at", window: str = WINDOW,
-                          slide: str = SLIDE, exclude_lang: str | None = "ar",
-                          watermark: str | None = ARRIVAL_DELAY) -> DataFrame:
-    """Occurrences of each tag per sliding window: window_start, window_end, tag, n.
+def tag_slots(posts: DataFrame, time_col: str, exclude_lang: str | None = "ar") -> DataFrame:
+    """Occurrences of each tag per time slot: slot, tag, n."""
+    return (tag_occurrences(posts, time_col, exclude_lang).groupBy(time_slot("ts").alias("slot"), "tag")
+            .agg(F.count(F.lit(1)).alias("n")))
 
-    The watermark bounds the state: windows that end before it are final and
-    leave the state store.
-    """
-    tags = tag_occurrences(posts, time_col, exclude_lang)
-    if watermark:
-        tags = tags.withWatermark("ts", watermark)
-    return (tags.groupBy(F.window("ts", window, slide).alias("w"), "tag")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "n"))
+
+def window_counts(slots: DataFrame) -> DataFrame:
+    """Occurrences of each tag per sliding window: window_start, window_end, tag, n."""
+    per_slot = slots.groupBy("slot", "tag").agg(F.sum("n").alias("n"))
+    starts = F.explode(F.sequence(F.col("slot") - SLOTS_PER_WINDOW + 1, F.col("slot"))).alias("slot")
+    return (per_slot.select(starts, "tag", "n").groupBy("slot", "tag").agg(F.sum("n").alias("n"))
+            .select(*window_bounds(), "tag", "n"))
+
+
+def hashtag_window_counts(posts: DataFrame, time_col: str = "received_at", exclude_lang: str | None = "ar") -> DataFrame:
+    """:func:`window_counts` of a table of posts."""
+    return window_counts(tag_slots(posts, time_col, exclude_lang))
 
 
 def trending(counts: DataFrame, k: int = 5) -> DataFrame:
-    """Top-k tags per window by count (ties by tag) and the number of distinct tags."""
+    """Top-k tags per window by count (ties by tag) and the number of distinct tags.
+
+    The tags are counted apart from the ranking, so each task can drop all but
+    its own top k of a window before the windows are shuffled.
+    """
     by_count = Window.partitionBy("window_start").orderBy(F.col("n").desc(), F.col("tag"))
-    whole = Window.partitionBy("window_start")
-    return (counts.withColumn("rank", F.row_number().over(by_count))
-            .withColumn("n_tags", F.count(F.lit(1)).over(whole))
-            .where(F.col("rank") <= k)
-            .select("window_start", "window_end", F.col("rank").cast("int").alias("rank"), "tag", "n", "n_tags"))
+    top = counts.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= k)
+    sizes = counts.groupBy("window_start").agg(F.count(F.lit(1)).alias("n_tags"))
+    return top.join(sizes, "window_start").select(
+        "window_start", "window_end", F.col("rank").cast("int").alias("rank"), "tag", "n", "n_tags")
 
 
-COUNT_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
-                             T.StructField("window_end", T.TimestampType()),
-                             T.StructField("tag", T.StringType()), T.StructField("n", T.LongType())])
-TREND_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
-                             T.StructField("window_end", T.TimestampType()),
-                             T.StructField("rank", T.IntegerType()), T.StructField("tag", T.StringType()),
-                             T.StructField("n", T.LongType()), T.StructField("n_tags", T.LongType())])
+SLOT_SCHEMA = T.StructType([T.StructField("slot", T.LongType()), T.StructField("tag", T.StringType()),
+                            T.StructField("n", T.LongType())])
 
 
 def hashtag_counts_job(spark: SparkSession, source: str, out_dir: str, time_col: str = "received_at",
-                       watermark: str | None = ARRIVAL_DELAY, top_k: int | None = None,
                        trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the windowed tag counts over a post stream; returns the current counts.
 
-    Each trigger writes the changed (window, tag) counts to ``out_dir/counts``,
-    in folders by hour of window start.  With ``top_k`` it also re-ranks the
-    windows touched by the trigger, reading back only the hours it touched,
-    and writes their top tags to ``out_dir/trending``.
+    Each trigger stores its own counts per (2-second slot, tag) under its batch
+    id, and windows are sums over slots.  Counts only add up, so posts may come
+    in any order and however late, and a repeated batch replaces itself.
     """
     claim_output(spark, out_dir)
-    counts_path, trend_path = f"{out_dir}/counts", f"{out_dir}/trending"
+    path = f"{out_dir}/slots"
     posts = read_post_stream(spark, source, max_files_per_trigger)
-    counts = hashtag_window_counts(posts, time_col, watermark=watermark)
+    sinks.run(posts.writeStream.foreachBatch(lambda batch, i: sinks.write_batch(tag_slots(batch, time_col), path, i)),
+              f"{out_dir}/_checkpoints/slots", trigger)
+    return window_counts(sinks.read_batches(spark, path, SLOT_SCHEMA))
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        hour = F.floor(F.unix_seconds(F.col("window_start")) / F.lit(3600)).cast("bigint")
-        touched_hours = sinks.write_bucketed_batch(batch.withColumn("bucket", hour), counts_path, batch_id, "bucket")
-        if top_k and touched_hours:
-            # Only the hours this trigger touched are read back, so the work per
-            # trigger is bounded by the batch's time span, not the stream's length.
-            recent = sinks.read_batches(spark, counts_path, COUNT_SCHEMA, touched_hours)
-            touched = recent.where(F.col("batch_id") == batch_id).select("window_start").distinct()
-            current = (recent.where(F.col("batch_id") <= batch_id)
-                       .join(touched, "window_start", "left_semi")
-                       .groupBy("window_start", "tag")
-                       .agg(F.max_by(F.struct("window_end", "n"), "batch_id").alias("v"))
-                       .select("window_start", "v.window_end", "tag", "v.n"))
-            sinks.write_batch(trending(current, top_k), trend_path, batch_id)
-
-    sinks.run(counts.writeStream.outputMode("update").foreachBatch(emit),
-              f"{out_dir}/_checkpoints/counts", trigger)
-    return (sinks.latest(spark, counts_path, COUNT_SCHEMA, ["window_start", "tag"])
-            .select("window_start", "window_end", "tag", "n"))
+
+def first_deliveries(posts: DataFrame) -> DataFrame:
+    """Each post once, as the whole row that was received first."""
+    row = F.struct(*[f.name for f in schemas.POSTS.fields])
+    return posts.groupBy("post_id").agg(F.min_by(row, "received_at").alias("p")).select("p.*")
+
+
+def deduplicated_posts_job(spark: SparkSession, source: str, out_dir: str, trigger: dict | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep each post once, as first delivered, however late and in whatever order deliveries come."""
+    claim_output(spark, out_dir)
+    path = f"{out_dir}/first"
+    posts = read_post_stream(spark, source, max_files_per_trigger)
+    sinks.run(posts.writeStream.foreachBatch(lambda batch, i: sinks.write_batch(first_deliveries(batch), path, i)),
+              f"{out_dir}/_checkpoints/first", trigger)
+    return first_deliveries(sinks.read_batches(spark, path, schemas.POSTS))
 
 
 def running_avg_job(spark: SparkSession, source: str, out_dir: str, trigger: dict | None = None,

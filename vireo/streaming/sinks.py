@@ -24,54 +24,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType,
-                 buckets: list[int] | None = None) -> DataFrame:
-    """All rows written by :func:`write_batch` (or :func:`write_bucketed_batch`), with ``batch_id``.
-
-    ``buckets`` restricts a bucketed sink to those buckets, listing and reading
-    only their folders.
-    """
-    fields = list(schema.fields)
-    if buckets is not None or _exists(spark, f"{path.rstrip('/')}/_bucketed"):
-        fields.append(T.StructField("bucket", T.LongType()))
-    full = T.StructType(fields + [T.StructField("batch_id", T.LongType())])
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows written by :func:`write_batch`, with ``batch_id``."""
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     if not _exists(spark, path):
         return spark.createDataFrame([], full)
-    if buckets is None:
-        return spark.read.schema(full).option("basePath", path).parquet(path)
-    paths = [f"{path.rstrip('/')}/bucket={b}" for b in buckets if _exists(spark, f"{path.rstrip('/')}/bucket={b}")]
-    if not paths:
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", path).parquet(*paths)
-
-
-def write_bucketed_batch(df: DataFrame, path: str, batch_id: int, bucket_col: str) -> list[int]:
-    """Write a micro-batch as ``bucket=<b>/batch_id=<id>`` folders, one per value of ``bucket_col``.
-
-    Readers interested in a few buckets then list and read only those
-    folders.  One write per batch with dynamic partition overwrite replaces
-    exactly this batch's folders, so a replayed batch replaces itself.
-    Returns the buckets written (a short list: the batch's time span).
-    """
-    df = df.persist()
-    try:
-        buckets = sorted(r[0] for r in df.select(bucket_col).distinct().collect())
-        if buckets:
-            (df.withColumnRenamed(bucket_col, "bucket").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket", "batch_id").parquet(path))
-            marker = f"{path.rstrip('/')}/_bucketed"
-            if not _exists(df.sparkSession, marker):
-                df.sparkSession.createDataFrame([], "x int").write.mode("overwrite").parquet(marker)
-        return buckets
-    finally:
-        df.unpersist()
+    return spark.read.schema(full).option("basePath", path).parquet(path)
 
 
 def latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """For each key (or globally when ``keys`` is empty) the row of the last batch that wrote it."""
     rows = read_batches(spark, path, schema)
-    values = [f.name for f in schema.fields if f.name not in keys and f.name != "bucket"]
+    values = [f.name for f in schema.fields if f.name not in keys]
     picked = F.max_by(F.struct(*values), "batch_id").alias("_v")
     grouped = rows.groupBy(*keys).agg(picked) if keys else rows.agg(picked)
     return grouped.where(F.col("_v").isNotNull()).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

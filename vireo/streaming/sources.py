@@ -19,8 +19,12 @@ def table_glob(data_dir: str, name: str) -> str:
 
 def read_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream under a declared schema; files are taken oldest first."""
-    reader = spark.readStream.format(fmt).schema(schema)
+    """A file stream under a declared schema; files are taken oldest first.
+
+    No file is too old to be read: by default the source would skip those a week
+    older than the newest.
+    """
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
