@@ -28,6 +28,8 @@ from tokenizers import Tokenizer
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space after anything but white space in Unicode's sense.  No piece of a tokenizer goes on from a word into white space.
 CUT = re.compile("(?<=[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]) ")
+# Letters, then punctuation other than an apostrophe: pieces of a tokenizer end in between.
+MARKED = re.compile(r"([a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+)([!-&(-/:-@\[-`{-~]+)")
 # Encoded words a Python worker remembers, and the longest it does.
 REMEMBERED, LONGEST = 500_000, 40
 
@@ -61,18 +63,28 @@ class WordEncoder(dict):
     """Encodes texts word by word; holds the packed ids of the words it has seen, each with a space before it.
 
     That gives the ids of the whole text for every tokenizer whose pieces end
-    before white space.
+    before white space and between letters and punctuation.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.marks = lru_cache(maxsize=10_000)(self.ids)
+        # What the tokenizer makes of a space and of capitals before it merges; other ASCII letters stay as they are.
+        normalizer, self.merge = self.tokenizer.normalizer, self.tokenizer.model.tokenize
+        shown = self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(" A") if normalizer else " A")[0][0]
+        self.space, self.lower = shown[:-1], shown[-1] == "a"
 
     def ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def learn(self, word: str) -> bytes:
-        packed = self.ids(" " + word)
+        if word.isascii() and word.isalpha():
+            packed = array("I", [t.id for t in self.merge(self.space + (word.lower() if self.lower else word))]).tobytes()
+        elif marked := MARKED.fullmatch(word):
+            packed = self[marked[1]] + self.marks(marked[2])
+        else:
+            packed = self.ids(" " + word)
         if len(word) <= LONGEST and not word[-1:].isspace() and word:
             if len(self) >= REMEMBERED:
                 self.clear()
