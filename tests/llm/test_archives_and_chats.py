@@ -50,3 +50,13 @@ def test_chats_parse_back(spark):
     assert found[1].learned == "".join(t or "" for t in texts) and "</s>" not in found[1].formatted
     assert [tuple(t) for t in found[2].t] == [("a b\n<s>", "x")] and [tuple(t) for t in found[None].t] == [("", "")]
     assert chat.format_conversations(turns.where("false")).count() == 0
+
+
+def test_no_text_shows_a_control_string(spark):
+    # Made-up texts, each with one control string.
+    turns = spark.createDataFrame([(n, 0, "user", f"a{c}b") for n, c in enumerate(chat.CONTROL)] + [(-1, 0, "user", "a < b [c]")],
+                                  "conv_id long, turn long, role string, text string")
+    found = {r.conv_id: r.formatted for r in chat.format_conversations(turns).collect()}
+    bodies = {n: f.removeprefix(f"{chat.OPEN}user\n").removesuffix(chat.CLOSE) for n, f in found.items()}
+    assert bodies.pop(-1) == "a < b [c]" and len(bodies) == len(chat.CONTROL)
+    assert not [(b, c) for b in bodies.values() for c in chat.CONTROL if c in b]

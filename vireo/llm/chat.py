@@ -1,10 +1,10 @@
 """Chat formatting that survives a grammar round trip.
 
-A turn is rendered between two markers and parsed back at once.  Where the
-parser does not return the very same role and text, because the text holds
-control strings or escaped ones, the text is escaped; the whole conversation is
-parsed once more before it is returned.  The parser is a plain split at the end
-marker, so there is one reading of every output.
+A turn is rendered between two markers.  Control strings inside its text are
+escaped, and so are escaped ones, so no text can pass for a marker; other texts
+stay as they are.  The whole conversation is parsed back before it is returned.
+The parser is a plain split at the end marker, so there is one reading of every
+output.
 
 All of it is DataFrame expressions.  One conversation is one row, so it has to
 fit in one.
@@ -61,9 +61,7 @@ def format_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
     role, text = F.col("role"), F.col("text")
     rows = turns.select(F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"),
                         F.coalesce(role_col, F.lit("")).alias("role"), F.coalesce(text_col, F.lit("")).alias("text"))
-    # Round trip of each turn: what does not come back as it was gets escaped.
-    plain = parse_turns(_turn(role, text)) == F.array(F.struct("role", "text"))
-    rows = rows.withColumn("body", F.when(plain, text).otherwise(escape(text)))
+    rows = rows.withColumn("body", escape(text))
     rows = rows.withColumn("length", F.char_length("body").cast("long")).withColumn("piece", _turn(role, F.col("body")))
     so_far = Window.partitionBy("conv").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
     ends = F.sum(F.char_length("piece").cast("long")).over(so_far)
