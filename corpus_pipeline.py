@@ -31,9 +31,19 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, "doc_id", "text")
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates: the one with the smallest id.
+
+    Ids may be missing or repeated.  A document without an id is only kept where
+    no other of its group has one, and of several with the smallest id one is kept.
+    """
+    # Row numbers can change when a plan runs again, so they are stored with the rows.
+    path = f"{scratch_dir(spark, 'numbered')}/documents"
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    place = F.struct(F.col("doc_id").isNull().alias("lost"), "doc_id", "row_number")
+    groups = simhash.near_duplicates(numbered.select(place.alias("place"), "text"), "place", "text")
+    copies = groups.where("place.row_number <> component_id.row_number").select("place.row_number")
+    return numbered.join(copies, "row_number", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
