@@ -19,8 +19,15 @@ LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters or of no clear language."""
-    model = spark.sparkContext.broadcast(language.train(docs))
+    """Drop documents without letters or of no clear language.
+
+    Where no language could be learned, as when no document has one, every
+    document with a letter is kept.
+    """
+    learned = language.train(docs)
+    if not learned.weights.any():
+        return docs.where(language.has_letters(F.col("text")))
+    model = spark.sparkContext.broadcast(learned)
     return docs.where(language.identify(F.col("text"), model)["score"] >= LANGUAGE_SCORE)
 
 

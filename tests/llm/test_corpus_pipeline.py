@@ -19,3 +19,12 @@ def test_one_document_of_each_group_stays(spark):
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(2, FIRST), (None, SECOND), (3, THIRD), (4, FOURTH)], key=repr)
+
+
+def test_texts_stay_where_no_language_is_known(spark):
+    rows = [(1, FIRST, None), (2, "中", None), (3, "1 + 1 = 2", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
+    # Languages on texts without letters teach nothing.
+    numbers = spark.createDataFrame([(6, "1", "a"), (7, "2", "b"), (8, "3", "c")], docs.schema)
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs.union(numbers), "").collect()} == {1, 2}

@@ -172,3 +172,11 @@ def identify(text: Column, model: Broadcast) -> Column:
     def predicted(texts: pa.Array) -> pa.Array:
         return pa.array([dict(zip(("lang", "score"), model.value.predict(t))) for t in texts.to_pylist()], kind)
     return predicted(text)
+
+
+def has_letters(text: Column) -> Column:
+    """Whether a text holds a letter; false for null."""
+    @F.arrow_udf("boolean")
+    def found(texts: pa.Array) -> pa.Array:
+        return pa.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], pa.bool_())
+    return found(text)
