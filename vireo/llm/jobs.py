@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vireo.llm import (
-    byte_bpe, decontamination, language, licenses, quality, sharding, simhash, token_store, warc)
+    byte_bpe, clustering, decontamination, language, licenses, mixing, quality, sharding, simhash, token_store, warc)
 from vireo.session import scratch_dir
 
 SHARDS = 40
@@ -100,3 +100,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = spark.sparkContext.broadcast(language.train(documents.where(~held_out)))
     return (documents.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), model).alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how many words of each document go into a training mix half as large again as the corpus.
+
+    Sources weigh 5, 2 and 1 in turn, and none is read more than twice.
+    """
+    return mixing.mix(table(spark, data_dir, "documents"), "doc_id", "text", "source", weights=(5, 2, 1), share=1.5, passes=2)
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str, k: int = 16) -> DataFrame:
+    """Cluster all 64-dimensional embeddings, in steps of 1/64, around ``k`` centroids."""
+    return clustering.with_inertia(*clustering.cluster(table(spark, data_dir, "embeddings"), "vec_id", "embedding", k, dims=64, scale=64.0))
