@@ -109,12 +109,13 @@ def test_worked_example(spark):
     assert labels == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 4, 7: 4}
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_random_graph_against_plain_python(spark, seed):
+@pytest.mark.parametrize("seed,shared", [(1, 1000), (2, 1000), (2, 0)])
+def test_random_graph_against_plain_python(spark, seed, shared):
     edges = random_graph(seed)
     bet, paths = brandes(edges)
     e = _edges(spark, edges)
-    got = {(r.src, r.dst): r.betweenness for r in graph.edge_betweenness(e).collect()}
+    # With shared=0 the graph counts as too large for one task.
+    got = {(r.src, r.dst): r.betweenness for r in graph.edge_betweenness(e, shared_edges=shared).collect()}
     assert got == pytest.approx(bet)
     sp = {(r.root, r.vertex): (r.depth, r.n_paths) for r in graph.shortest_paths(e).collect()}
     assert sp == paths
@@ -139,6 +140,26 @@ def test_sweep_levels_against_plain_python(spark):
     assert {r.vertex: r.community for r in members.collect()} == want[best_t][3]
 
 
+def test_component_steps_agree_with_label_rounds(spark):
+    rnd = random.Random(9)
+    edges = [(a, b, float(rnd.randint(1, 6))) for a, b in random_graph(9, n=40, p=0.08)]
+    scored = spark.createDataFrame(edges, "src long, dst long, t double").repartition(4)
+    forest = graph.spanning_forest(scored).collect()
+    labels = components([e[:2] for e in edges])
+    assert len(forest) == len(labels) - len(set(labels.values()))
+    in_one_task, in_rounds = graph.component_steps(scored), graph.component_steps(scored, forest_edges=5)
+    assert sorted(map(tuple, in_one_task.collect())) == sorted(map(tuple, in_rounds.collect()))
+
+
+def test_betweenness_of_text_vertices(spark):
+    edges = [(f"v{a}", f"v{b}") for a, b in random_graph(3, n=9, p=0.4)]
+    edges = [(min(e), max(e)) for e in edges]
+    expected = brandes(edges)[0]
+    for shared in (1000, 0):
+        got = graph.edge_betweenness(_edges(spark, edges, "string"), shared_edges=shared).collect()
+        assert {(r.src, r.dst): r.betweenness for r in got} == pytest.approx(expected)
+
+
 def test_string_vertices(spark):
     e = _edges(spark, [("b", "c"), ("a", "b"), ("x", "y")], "string")
     cc = {r.vertex: r.component for r in graph.connected_components(e).collect()}
@@ -166,7 +187,7 @@ def test_betweenness_in_root_batches_equals_all_roots(spark):
     e = _edges(spark, edges)
     whole = {(r.src, r.dst): r.betweenness for r in graph.edge_betweenness(e).collect()}
     # A state bound of 60 rows forces batches of 3 roots over 20 vertices.
-    batched = {(r.src, r.dst): r.betweenness for r in graph.edge_betweenness(e, max_state_rows=60).collect()}
+    batched = {(r.src, r.dst): r.betweenness for r in graph.edge_betweenness(e, max_state_rows=60, shared_edges=0).collect()}
     assert batched == pytest.approx(whole)
     assert whole == pytest.approx(brandes(edges)[0])
 

@@ -166,3 +166,52 @@ def test_als_fixed_predictions_meet_baseline(spark, data_root):
     j = pred.join(truth, ["user_id", "item_id"])
     rmse = j.agg(F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2))).first()[0]
     assert math.isfinite(rmse) and rmse <= 1.2 * base
+
+
+def test_recommenders_are_compared_on_the_same_pairs(spark, data_root):
+    d = f"{data_root}/odd"
+    row = video.recommender_comparison(spark, d).first()
+    assert tuple(row)[:5] == pytest.approx(duck_rows(d, video.RECOMMENDER_COMPARISON_SQL)[0], abs=1e-5)
+    assert 0 <= row.rmse_als <= 1.5 * row.rmse_global
+
+
+def test_recommended_games_are_new_and_complete(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    matrix = {(r.user_id, r.item_id): r.rating for r in video.rating_matrix(spark, d).collect()}
+    users, items = collections.Counter(u for u, _ in matrix), {i for _, i in matrix}
+    got = collections.defaultdict(list)
+    for r in video.recommended_games(spark, d).collect():
+        assert (r.user_id, r.item_id) not in matrix and math.isfinite(r.prediction)
+        got[r.user_id].append((r["rank"], r.item_id, r.prediction))
+    assert got.keys() == users.keys()
+    for u, rows in got.items():
+        rows.sort()
+        assert [n for n, _, _ in rows] == list(range(1, min(10, len(items) - users[u]) + 1)) and len({i for _, i, _ in rows}) == len(rows)
+        assert all(a[2] >= b[2] for a, b in zip(rows, rows[1:]))
+
+
+def test_community_game_profile(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    members = {r.vertex: r.community for r in video.community_detection_report(spark, d).collect()}
+    rated = collections.defaultdict(list)
+    for r in video.rating_matrix(spark, d).collect():
+        if r.user_id in members:
+            rated[members[r.user_id], r.item_id].append(r.rating)
+    size = collections.Counter(members.values())
+    got = {(r.community, r.item_id): (r.n_members, r.n_raters, round(r.rating_avg, 9)) for r in video.community_game_profile(spark, d).collect()}
+    assert got == {k: (size[k[0]], len(x), round(sum(x) / len(x), 9)) for k, x in rated.items()}
+
+
+def test_frequent_sets_by_year(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    yearly, whole = collections.defaultdict(set), collections.defaultdict(set)
+    for reviewer, asin, year in _con(d).sql("SELECT reviewer_id, asin, year(review_time) FROM product_reviews").fetchall():
+        yearly[reviewer, year].add(asin)
+        whole[reviewer].add(asin)
+    want = {}
+    for items in apriori(whole.values(), 30):
+        for year in {y for _, y in yearly}:
+            baskets = [b for (_, y), b in yearly.items() if y == year]
+            want[items, year] = (sum(set(items) <= b for b in baskets), len(baskets))
+    got = {(tuple(r["items"]), r.year): (r.support, r.n_baskets) for r in reviews.frequent_sets_by_year(spark, d, 30).collect()}
+    assert got == want and any(len(items) > 1 for items, _ in want)

@@ -47,6 +47,8 @@ CASES = [
     ("hashtag_counts_by_event_time", streams.hashtag_counts_by_event_time,
      streams.HASHTAG_COUNTS_BY_EVENT_TIME_SQL),
     ("running_avg_post_length", streams.running_avg_post_length, streams.RUNNING_AVG_POST_LENGTH_SQL),
+    ("visit_sessions", streams.visit_sessions, streams.VISIT_SESSIONS_SQL),
+    ("games_among_visitors", streams.games_among_visitors, streams.GAMES_AMONG_VISITORS_SQL),
     ("distinct_users_exact", streams.distinct_users_exact, streams.DISTINCT_USERS_EXACT_SQL),
     ("fm_sketch_estimate", streams.fm_sketch_estimate, streams.FM_SKETCH_ESTIMATE_SQL),
 ]

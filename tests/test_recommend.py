@@ -115,3 +115,25 @@ def test_rescaled_predictions_stay_in_range(spark):
         pred = spark.createDataFrame([(low,), (high,)], "prediction double")
         first, last = sorted(r.prediction for r in recommend.rescale(pred, low, high).collect())
         assert first == 0.0 and last <= 5.0 and math.isclose(last, 5.0)
+
+
+@pytest.mark.parametrize("block", [3, 4096])
+def test_top_unrated_equals_scoring_every_pair(spark, block):
+    rnd = random.Random(2)
+    users = {u: [rnd.uniform(-1, 1) for _ in range(3)] for u in range(8)}
+    items = {i: [rnd.uniform(-1, 1) for _ in range(3)] for i in range(11)}
+    # User 0 rated nothing, user 1 everything, user 2 all but one.
+    rated = {(u, i) for u in users for i in items if u == 1 or u == 2 and i != 7 or u > 2 and rnd.random() < 0.4}
+    table = lambda factors: spark.createDataFrame([*factors.items()], "id int, features array<float>")
+    got = {(r.uidx, r["rank"]): (r.iidx, round(r.prediction, 5)) for r in recommend.top_unrated(
+        table(users), table(items), spark.createDataFrame(sorted(rated), "uidx int, iidx int"), 4, block).collect()}
+    want = {}
+    for u, x in users.items():
+        free = sorted((-sum(a * b for a, b in zip(x, items[i])), i) for i in items if (u, i) not in rated)
+        want |= {(u, n + 1): (i, round(-score, 5)) for n, (score, i) in enumerate(free[:4])}
+    assert got.keys() == want.keys() and all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-4 for k in want)
+
+
+def test_recommendations_need_ratings(spark):
+    out = recommend.recommend_unrated(_train(spark).where("false"))
+    assert out.columns == ["user_id", "rank", "item_id", "prediction"] and out.count() == 0

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import types as T
 
+from tests.helpers import rows_of
+from vireo.plans import reviews, streams, video
 from vireo.sources import readers, schemas, writers
 
 
@@ -47,5 +49,17 @@ def test_csv_round_trip_keeps_white_space_and_commas(spark, workdir):
 
 def test_declared_schemas_match_the_tables(spark, data_root):
     for name, schema in schemas.TABLE_SCHEMAS.items():
-        stored = spark.read.parquet(readers.table_path(f"{data_root}/sf0.001", name)).schema
+        stored = spark.read.parquet(readers.find_table(spark, f"{data_root}/sf0.001", name)[0]).schema
         assert [(f.name, f.dataType) for f in stored.fields] == [(f.name, f.dataType) for f in schema.fields]
+
+
+def test_jobs_read_json_and_csv_like_parquet(spark, data_root, workdir):
+    data = f"{data_root}/sf0.001"
+    read = lambda name: spark.read.parquet(f"{data}/{name}.parquet")
+    for name in ("product_reviews", "product_meta", "posts", "video_ratings"):
+        read(name).write.json(f"{workdir}/json/{name}.json")
+    for name in ("video_ratings", "video_holdout"):
+        read(name).toDF("a", "b", "c").write.option("header", True).csv(f"{workdir}/csv/{name}.csv")
+    for job, fmt in ((reviews.brand_rating_report, "json"), (reviews.reviewer_baskets, "json"), (streams.running_avg_post_length, "json"),
+                     (video.rating_matrix, "json"), (video.rating_matrix, "csv"), (video.user_cf_rmse, "csv")):
+        assert rows_of(job(spark, f"{workdir}/{fmt}")) == rows_of(job(spark, data)), (job.__name__, fmt)

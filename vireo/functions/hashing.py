@@ -6,6 +6,8 @@ codegen and can be restated in any SQL engine for testing.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,12 @@ def minhash_coefficients(n: int, p: int = MERSENNE_31) -> list[tuple[int, int]]:
     return [((48271 * (i + 1)) % p, (16807 * (i + 1)) % p) for i in range(n)]
 
 
+def digest_coefficients(n: int, p: int = MERSENNE_31) -> list[tuple[int, int]]:
+    """A fixed affine family with unrelated rows: a_i and b_i come from the MD5 of the texts 'a0', 'b0', 'a1' and so on."""
+    prefix = lambda text: int(hashlib.md5(text.encode()).hexdigest()[:15], 16)
+    return [(1 + prefix(f"a{i}") % (p - 1), prefix(f"b{i}") % p) for i in range(n)]
+
+
 def lowest_set_bit(h: Column) -> Column:
     """2^(trailing zeros of h) for h > 0, and 1 for h = 0 (h must be non-negative)."""
     return F.when(h == 0, F.lit(1).cast("bigint")).otherwise(h.bitwiseAND(-h))

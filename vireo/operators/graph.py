@@ -10,6 +10,11 @@ folder so lineage stays short and lost executors only redo one round.
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -190,7 +195,67 @@ def _root_credits(adj: DataFrame, step: DataFrame, roots: DataFrame) -> DataFram
 MAX_BFS_STATE_ROWS = 50_000_000
 
 
-def edge_betweenness(edges: DataFrame, max_state_rows: int = MAX_BFS_STATE_ROWS) -> DataFrame:
+# Edges up to which every task gets the whole graph (two ids per edge: 16 MB) and
+# walks it from its share of the roots.
+SHARED_EDGES = 1_000_000
+# Numbers per edge and root that a task holds at a time.
+WALK_CELLS = 4_000_000
+
+
+def edge_credits(src: np.ndarray, dst: np.ndarray, n: int, roots: np.ndarray) -> np.ndarray:
+    """Credit of every edge summed over ``roots``, in a graph of the vertices 0 to n - 1, each with an edge.
+
+    Many roots are walked at once: a level is one pass over all edges, in the
+    order of their heads, so that the numbers that reach a vertex lie together.
+    """
+    order = np.argsort(np.r_[dst, src], kind="stable")
+    tail, head = np.r_[src, dst][order], np.r_[dst, src][order]
+    first, credit = np.searchsorted(head, np.arange(n)), np.zeros(head.size)
+    step = max(1, WALK_CELLS // head.size)
+    for start in range(0, roots.size, step):
+        part = roots[start:start + step]
+        depth, paths = np.full((part.size, n), -1, np.int32), np.zeros((part.size, n))
+        at, level = (np.arange(part.size), part), 0
+        depth[at], paths[at] = 0, 1.0
+        while True:
+            flow = np.add.reduceat(np.where(depth[:, tail] == level, paths[:, tail], 0.0), first, axis=1)
+            new = (depth < 0) & (flow > 0)
+            if not new.any():
+                break
+            level += 1
+            depth[new], paths[new] = level, flow[new]
+        share = np.zeros_like(paths)
+        for child in range(level, 0, -1):
+            # Each vertex hands its own unit and its children's on to its parents, in proportion to their paths.
+            per_path = (1.0 + share) / np.maximum(paths, 1.0)
+            passed = (depth[:, tail] == child) & (depth[:, head] == child - 1)
+            given = np.where(passed, paths[:, head] * per_path[:, tail], 0.0)
+            credit += given.sum(0)
+            share += np.add.reduceat(given, first, axis=1)
+    both = np.empty_like(credit)
+    both[order] = credit
+    return both[:src.size] + both[src.size:]
+
+
+def _shared_credits(edges: DataFrame) -> DataFrame:
+    """Credits per edge from tasks that each hold the whole graph and take some of the roots."""
+    spark, kind = edges.sparkSession, edges.schema["src"].dataType.simpleString()
+    held = edges.select("src", "dst").toArrow()
+    vertices, ends = np.unique(np.concatenate([held[c].to_numpy() for c in ("src", "dst")]), return_inverse=True)
+    graph = spark.sparkContext.broadcast((held, *ends.reshape(2, -1), vertices.size))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, src, dst, n = graph.value
+        roots = np.concatenate([np.zeros(0, np.int64), *(batch.column(0).to_numpy() for batch in batches)])
+        if roots.size:
+            credit = pa.array(edge_credits(src, dst, n, roots))
+            yield from table.append_column("credit", credit).to_batches(max_chunksize=1 << 16)
+
+    tasks = min(vertices.size, 4 * spark.sparkContext.defaultParallelism)
+    return spark.range(0, vertices.size, 1, tasks).mapInArrow(walk, f"src {kind}, dst {kind}, credit double")
+
+
+def edge_betweenness(edges: DataFrame, max_state_rows: int = MAX_BFS_STATE_ROWS, shared_edges: int = SHARED_EDGES) -> DataFrame:
     """Exact unnormalised edge betweenness (Brandes' accumulation over all roots).
 
     With sigma the shortest-path counts and delta(v) = credit(v) / sigma(v),
@@ -198,15 +263,21 @@ def edge_betweenness(edges: DataFrame, max_state_rows: int = MAX_BFS_STATE_ROWS)
     delta(p) = 1 / sigma(p) + sum of its children's delta.  Levels are walked
     deepest first; each edge's credit is summed over all roots and halved.
 
-    Roots are traversed together when V * V fits ``max_state_rows``;
-    otherwise in consecutive ranges of a dense root numbering, which together
-    cover every vertex, each range's credits checkpointed before the next.
-    Returns src, dst, betweenness.  Text vertex ids are renumbered to dense
-    integers for the traversal and mapped back at the end.
+    The roots are independent of each other.  A graph of at most ``shared_edges``
+    edges, which are counted first, is sent to every task, and the roots are
+    dealt out.  A larger one is walked level by level in joins: from all roots
+    together when V * V fits ``max_state_rows``, otherwise in consecutive ranges
+    of a dense root numbering, which together cover every vertex, each range's
+    credits checkpointed before the next.
+    Returns src, dst, betweenness.
     """
+    edges = reliable(edges)
+    n_edges = edges.count()
+    if 0 < n_edges <= shared_edges:
+        return _shared_credits(edges).groupBy("src", "dst").agg((F.sum("credit") / 2.0).alias("betweenness"))
     if not _integral(edges):
         dense, ids = dense_vertex_ids(edges)
-        return restore_ids(edge_betweenness(dense, max_state_rows), ids, ["src", "dst"]).select(
+        return restore_ids(edge_betweenness(dense, max_state_rows, shared_edges), ids, ["src", "dst"]).select(
             "src", "dst", "betweenness")
     adj, step = _prepared(edges)
     vertices = adj.select("v").distinct()
@@ -229,8 +300,47 @@ def edge_betweenness(edges: DataFrame, max_state_rows: int = MAX_BFS_STATE_ROWS)
 _START = -1.0  # threshold below every edge score: each vertex alone
 
 
+# Edges among which one task looks for those that close a circle.
+FOREST_EDGES = 1_000_000
+
+
+def spanning_forest(scored: DataFrame, piece: int = FOREST_EDGES) -> DataFrame:
+    """Drop edges (src, dst, t) that join nothing which edges of a smaller t have not joined already.
+
+    The components of all edges up to any t stay the same.  Every task drops the
+    edges that close a circle among its own, and what is left is dealt to fewer
+    tasks of at most ``piece`` edges.  Once one task holds the rest, they are a
+    forest of fewer edges than vertices; before that, a few times as many.
+    """
+    def joining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((t, a, b) for batch in batches for a, b, t in zip(*(c.to_pylist() for c in batch.columns)))
+        above: dict = {}
+
+        def top(v):
+            while (up := above.get(v, v)) != v:
+                above[v] = v = above.get(up, up)
+            return v
+
+        kept = []
+        for row in rows:
+            a, b = top(row[1]), top(row[2])
+            if a != b:
+                above[max(a, b)] = min(a, b)
+                kept.append(row)
+        t, src, dst = zip(*kept) if kept else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64()), pa.array(t, pa.float64())], ["src", "dst", "t"])
+
+    held, tasks = scored.select("src", "dst", "t"), None
+    while True:
+        needed = max(1, -(-held.count() // piece))
+        if tasks is not None and needed >= tasks or tasks == 1:
+            return held
+        tasks = needed
+        held = reliable(held.repartition(tasks).mapInArrow(joining, "src long, dst long, t double"))
+
+
 def threshold_labels(scored: DataFrame) -> DataFrame:
-    """Component labels at every threshold, for all thresholds at once.
+    """Component labels at every threshold, for all thresholds at once, by rounds of joins; see :func:`component_steps`.
 
     ``scored`` holds edges (src, dst, t).  For threshold x the graph G_x keeps
     the edges with t <= x.  Each vertex gets a step function: rows (v, t,
@@ -268,6 +378,42 @@ def threshold_labels(scored: DataFrame) -> DataFrame:
         steps, n_old = new, n_new
 
 
+def merge_steps(rows: list[tuple], start: float) -> Iterator[tuple]:
+    """Steps (vertex, t, label) of merging components along forest edges (t, a, b) in ascending order of t."""
+    label = {v: v for _, a, b in rows for v in (a, b)}
+    members = {v: [v] for v in label}
+    yield from ((v, start, v) for v in label)
+    for t, level in itertools.groupby(rows, key=lambda row: row[0]):
+        moved = set()
+        for _, a, b in level:
+            least, other = sorted((label[a], label[b]))
+            for v in members[other]:
+                label[v] = least
+            moved.update(members[other])
+            members[least] += members.pop(other)
+        yield from ((v, t, label[v]) for v in moved)
+
+
+def component_steps(scored: DataFrame, forest_edges: int = FOREST_EDGES) -> DataFrame:
+    """The component label of every vertex at every threshold t, as steps (v, t, label).
+
+    Edges that join nothing new are dropped first.  If at most ``forest_edges``
+    are left, one task merges components along them; a longer forest would take
+    too long that way, and labels spread over all edges in rounds of joins.
+    """
+    forest = spanning_forest(scored, forest_edges)
+    if forest.count() > forest_edges:
+        return threshold_labels(scored)
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((t, a, b) for batch in batches for a, b, t in zip(*(c.to_pylist() for c in batch.columns)))
+        steps = merge_steps(rows, _START)
+        while part := list(itertools.islice(steps, 1 << 16)):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*part)], ["v", "t", "label"])
+
+    return reliable(forest.repartition(1).mapInArrow(merged, "v long, t double, label long"))
+
+
 def sweep_levels(scored: DataFrame, steps: DataFrame) -> DataFrame:
     """Edges, components and modularity of G_t for every distinct threshold t.
 
@@ -380,7 +526,7 @@ def betweenness_communities(betweenness: DataFrame) -> tuple[DataFrame, DataFram
         members, levels = betweenness_communities(dense)
         return restore_ids(members, ids, ["vertex", "community"]).select("vertex", "community"), levels
     scored = reliable(score_edges(betweenness))
-    steps = threshold_labels(scored)
+    steps = component_steps(scored)
     levels = reliable(sweep_levels(scored, steps))
     best = levels.agg(F.max_by("threshold", F.struct("q_num", "threshold")).alias("t")).first()["t"]
     return labels_at(steps, best), levels

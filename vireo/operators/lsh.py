@@ -22,19 +22,20 @@ def _token_residue(token: Column, numeric: bool) -> Column:
     return F.pmod(base, F.lit(MERSENNE_31))
 
 
-def minhash_signatures(tokens: DataFrame, n_hashes: int = 100) -> DataFrame:
+def minhash_signatures(tokens: DataFrame, n_hashes: int = 100,
+                       coefficients: list[tuple[int, int]] | None = None) -> DataFrame:
     """``signature[i] = min over tokens u of (a_i * x(u) + b_i) mod p`` per set.
 
     x(u) is the token mod p for integer tokens and its MD5 prefix mod p for
-    text tokens; the coefficients are fixed (see ``minhash_coefficients``).
+    text tokens; the coefficients are fixed (by default ``minhash_coefficients``).
     Returns set_id, signature ARRAY<BIGINT>.
     """
     numeric = isinstance(tokens.schema["token"].dataType, (T.LongType, T.IntegerType, T.ShortType))
     x = _token_residue(F.col("token"), numeric)
     aggs = [F.min(affine_mod(F.col("x"), a, b, MERSENNE_31)).alias(f"h{i}")
-            for i, (a, b) in enumerate(minhash_coefficients(n_hashes))]
+            for i, (a, b) in enumerate(coefficients or minhash_coefficients(n_hashes))]
     return (tokens.select("set_id", x.alias("x")).groupBy("set_id").agg(*aggs)
-            .select("set_id", F.array(*[F.col(f"h{i}") for i in range(n_hashes)]).alias("signature")))
+            .select("set_id", F.array(*[F.col(f"h{i}") for i in range(len(aggs))]).alias("signature")))
 
 
 def independent_minhash_signatures(tokens: DataFrame, n_hashes: int = 100) -> DataFrame:

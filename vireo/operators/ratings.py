@@ -56,3 +56,15 @@ def user_rating_stats(train: DataFrame) -> DataFrame:
     return (train.groupBy("user_id")
             .agg(F.sum("rating").alias("total"), F.count(F.lit(1)).alias("n"))
             .withColumn("mean", F.col("total") / F.col("n")))
+
+
+def group_profile(members: DataFrame, matrix: DataFrame) -> DataFrame:
+    """What each group of users has rated: community, item_id, n_members, n_raters, rating_avg.
+
+    ``members`` (user_id, community) has one row per user, ``matrix`` one rating
+    per user and item.  Groups that rated nothing have no row.
+    """
+    sizes = members.groupBy("community").agg(F.count("*").alias("n_members"))
+    rated = (members.join(matrix, "user_id").groupBy("community", "item_id")
+             .agg(F.count("*").alias("n_raters"), F.avg("rating").alias("rating_avg")))
+    return rated.join(sizes, "community").select("community", "item_id", "n_members", "n_raters", "rating_avg")

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vireo.operators.indexing import dense_index
@@ -213,3 +216,73 @@ def als_rescaled_predictions(data: IndexedRatings, truth: DataFrame, rank: int,
     if mm["mn"] is None:
         return pred
     return rescale(pred, mm["mn"], mm["mx"], lo, hi)
+
+
+# ------------------------------------------------- top-k for all users ---
+
+# Users and items scored in one piece: at most this many of each, so a piece holds at most BLOCK * BLOCK scores.
+BLOCK = 4096
+
+
+def _packed(factors: DataFrame, side: str, block: int) -> DataFrame:
+    """Factor vectors in blocks of consecutive ids: <side>_block, <side>_ids, <side>_factors."""
+    return (factors.groupBy(F.floor(F.col("id") / block).cast("int").alias(f"{side}_block"))
+            .agg(F.collect_list(F.struct("id", "features")).alias("rows"))
+            .select(f"{side}_block", F.col("rows.id").alias(f"{side}_ids"), F.flatten("rows.features").alias(f"{side}_factors")))
+
+
+def top_unrated(users: DataFrame, items: DataFrame, rated: DataFrame, k: int, block: int = BLOCK) -> DataFrame:
+    """The ``k`` items with the highest scores for each user, among those the user has not rated.
+
+    ``users`` and ``items`` hold factor vectors (id, features) under dense ids, a
+    score is their dot product, and ``rated`` has the pairs (uidx, iidx) to leave
+    out.  Every block of users meets every block of items together with the
+    ratings between the two.  Rated items are removed there before the best ``k``
+    are picked, so only ``k`` rows per user and item block leave a task.
+    Returns uidx, iidx, prediction and rank, from 1; equal scores rank by item.
+    """
+    seen = (rated.groupBy(F.floor(F.col("uidx") / block).cast("int").alias("user_block"),
+                          F.floor(F.col("iidx") / block).cast("int").alias("item_block"))
+            .agg(F.collect_list(F.struct("uidx", "iidx")).alias("seen"))
+            .select("user_block", "item_block", F.col("seen.uidx").alias("seen_users"), F.col("seen.iidx").alias("seen_items")))
+    item_blocks = reliable(_packed(items, "item", block))
+    last = item_blocks.agg(F.max("item_block")).first()[0]
+    user_blocks = _packed(users, "user", block).withColumn("item_block", F.explode(F.sequence(F.lit(0), F.lit(last or 0))))
+    pieces = user_blocks.join(item_blocks, "item_block").join(seen, ["user_block", "item_block"], "left")
+    columns = ["user_ids", "user_factors", "item_ids", "item_factors", "seen_users", "seen_items"]
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                u, uf, i, vf, su, si = (np.asarray(batch.column(c)[row].values if batch.column(c)[row].is_valid else []) for c in columns)
+                order = np.argsort(i)
+                i, vf = i[order], vf.reshape(i.size, -1)[order]
+                scores = uf.reshape(u.size, -1) @ vf.T
+                if su.size:
+                    by_user = np.argsort(u)
+                    scores[by_user[np.searchsorted(u[by_user], su)], np.searchsorted(i, si)] = -np.inf
+                n = min(k, i.size)
+                top = np.sort(np.argpartition(-scores, n - 1, axis=1)[:, :n], axis=1)
+                found = np.take_along_axis(scores, top, 1)
+                fine = np.isfinite(found)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(u, n).reshape(-1, n)[fine].astype(np.int32)), pa.array(i[top][fine].astype(np.int32)),
+                     pa.array(found[fine].astype(np.float64))], ["uidx", "iidx", "prediction"])
+
+    scored = pieces.select(*columns).mapInArrow(best, "uidx int, iidx int, prediction double")
+    ranked = F.row_number().over(Window.partitionBy("uidx").orderBy(F.desc("prediction"), "iidx"))
+    return scored.withColumn("rank", ranked).where(F.col("rank") <= k)
+
+
+def recommend_unrated(matrix: DataFrame, k: int = 10, rank: int = 5, reg: float = 0.5, iters: int = 10, seed: int = 42,
+                      block: int = BLOCK) -> DataFrame:
+    """Fit ALS to the ratings (user_id, item_id, rating) and recommend ``k`` unrated items to every user.
+
+    Returns user_id, rank, item_id, prediction (the raw model value).
+    """
+    data = index_for_als(matrix, matrix)
+    if not data.n_ratings:
+        return matrix.select("user_id", F.lit(1).alias("rank"), "item_id", F.col("rating").alias("prediction")).where(F.lit(False))
+    model = als_estimator(rank, reg, iters, seed, data.blocks).fit(data.train)
+    best = top_unrated(model.userFactors, model.itemFactors, data.train, k, block)
+    return best.join(data.users, "uidx").join(data.items, "iidx").select("user_id", "rank", "item_id", "prediction")

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vireo.plans.common import output_dir
-from vireo.sources import readers, schemas
+from vireo.sources import readers
 from vireo.sources.quarantine import blank, read_loaded, split_and_write
 
 
 def load_product_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Review table: rows with a reviewer and a product, and a rating that is null or in [0, 5]."""
     out = output_dir(spark, out_dir, "load_product_reviews")
-    raw = readers.read_table(spark, readers.table_path(data_dir, "product_reviews"), schemas.PRODUCT_REVIEWS)
+    raw = readers.reviews(spark, data_dir)
     rules = [
         ("missing reviewer_id", blank(F.col("reviewer_id"))),
         ("missing asin", blank(F.col("asin"))),
@@ -30,7 +30,7 @@ def load_product_reviews(spark: SparkSession, data_dir: str, out_dir: str | None
 def load_product_meta(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Metadata table: every row with a product id; repeated asins and copies are kept."""
     out = output_dir(spark, out_dir, "load_product_meta")
-    raw = readers.read_table(spark, readers.table_path(data_dir, "product_meta"), schemas.PRODUCT_META)
+    raw = readers.product_meta(spark, data_dir)
     rules = [("missing asin", blank(F.col("asin")))]
     return read_loaded(spark, split_and_write(raw, rules, out))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vireo.operators import evaluate, graph, lsh, ratings
-from vireo.operators.itemsets import (baskets, frequent_itemsets, itemset_report_lines,
+from vireo.operators.itemsets import (association_rules, baskets, frequent_itemsets, itemset_report_lines, itemset_support,
                                       pair_candidate_support as pair_support)
 from vireo.operators.setjoin import pair_overlap, similarity_join, token_sets
 from vireo.plans.common import output_dir
@@ -96,6 +96,38 @@ def pair_candidate_support(spark: SparkSession, data_dir: str, min_count: int =
     return pair_support(rows, min_count)
 
 
+def product_association_rules(spark: SparkSession, data_dir: str, min_count: int = 50, min_confidence: float = 0.5) -> DataFrame:
+    """Which product reviewers of given products also review, with support, confidence and lift."""
+    rows = _reviews(spark, data_dir).select(F.col("reviewer_id").alias("basket_id"), F.col("asin").alias("item"))
+    n_baskets = rows.where("basket_id is not null and item is not null").agg(F.countDistinct("basket_id")).first()[0]
+    return association_rules(frequent_itemsets(rows, min_count), n_baskets, min_confidence)
+
+
+def frequent_sets_by_year(spark: SparkSession, data_dir: str, min_count: int = 50, sets: DataFrame | None = None) -> DataFrame:
+    """How many reviewers reviewed every product of a set in each year.
+
+    ``sets`` has one array ``items`` per row; by default it holds the products
+    that at least ``min_count`` reviewers reviewed over all years.  Every set has
+    a row for every year with a review (items, year, support, n_baskets), the
+    last being the number of reviewers in that year.
+    """
+    rows = _reviews(spark, data_dir).select(
+        "reviewer_id", F.col("asin").alias("item"), F.year("review_time").alias("year")).where(
+        "reviewer_id is not null and item is not null and year is not null").distinct()
+    if sets is None:
+        sets = frequent_itemsets(rows.select(F.col("reviewer_id").alias("basket_id"), "item"), min_count)
+    sets = reliable(sets.select(F.array_sort(F.array_distinct("items")).alias("items")).distinct())
+    yearly = rows.select(F.struct("reviewer_id", "year").alias("basket_id"), "item", "year")
+    # One row per calendar year.
+    years = rows.groupBy("year").agg(F.countDistinct("reviewer_id").alias("n_baskets")).collect()
+    every = F.array(*[F.struct(F.lit(y).alias("year"), F.lit(n).alias("n_baskets")) for y, n in years])
+    if not years:
+        return sets.select("items", F.lit(0).alias("year"), *[F.lit(0).cast("bigint").alias(c) for c in ("support", "n_baskets")]).where(F.lit(False))
+    return (sets.select("items", F.explode(every).alias("y")).select("items", "y.*")
+            .join(itemset_support(yearly, sets, by="year"), ["items", "year"], "left")
+            .select("items", "year", F.coalesce("support", F.lit(0)).cast("bigint").alias("support"), F.col("n_baskets").cast("bigint").alias("n_baskets")))
+
+
 def reviewer_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """(basket_id = reviewer, item = brand) for every brand of every reviewed product."""
     meta = (readers.product_meta(spark, data_dir).select("asin", "brand")

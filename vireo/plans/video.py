@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vireo.functions.hashing import digest_coefficients
 from vireo.operators import evaluate, graph, lsh, ratings, recommend
 from vireo.operators.itemsets import frequent_itemsets
 from vireo.operators.setjoin import similarity_join, token_sets
@@ -162,6 +163,25 @@ def als_error_histogram(spark: SparkSession, data_dir: str, seed: int = 42) -> D
     return evaluate.error_histogram(_als_best_predictions(spark, data_dir, seed)[0], holdout(spark, data_dir))
 
 
+def recommender_comparison(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Errors of five ways to predict the same held-out ratings, in one row.
+
+    They are the mean of all training ratings, of the user's and of the game's,
+    the neighbourhood prediction and the grid's best factor model.  Only pairs
+    that both models predict count.
+    """
+    train, truth = reliable(training_ratings(spark, data_dir)), holdout(spark, data_dir)
+    mean = lambda key: train.groupBy(key).agg(F.avg("rating").alias(f"{key}_mean"))
+    pairs = (truth.select("user_id", "item_id", "rating")
+             .join(recommend.user_cf_predict(train, truth).withColumnRenamed("prediction", "user_cf"), ["user_id", "item_id"])
+             .join(_als_best_predictions(spark, data_dir, seed)[0].withColumnRenamed("prediction", "als"), ["user_id", "item_id"])
+             .join(mean("user_id"), "user_id").join(mean("item_id"), "item_id")
+             .withColumn("global", F.lit(train.agg(F.avg("rating")).first()[0]).cast("double")))
+    return pairs.agg(F.count("*").alias("n"), *[
+        F.sqrt(F.avg((F.col(column) - F.col("rating")) ** 2)).alias(f"rmse_{name}") for name, column in
+        [("global", "global"), ("user", "user_id_mean"), ("item", "item_id_mean"), ("user_cf", "user_cf"), ("als", "als")]])
+
+
 def als_fixed_predictions(spark: SparkSession, data_dir: str, rank: int = 5, reg: float = 0.5,
                           iters: int = 10, seed: int = 42) -> DataFrame:
     """Raw predictions of one factor model with fixed parameters (no rescaling)."""
@@ -169,6 +189,16 @@ def als_fixed_predictions(spark: SparkSession, data_dir: str, rank: int = 5, reg
     return recommend.als_raw_predictions(data, rank, reg, iters, seed)
 
 
+def recommended_games(spark: SparkSession, data_dir: str, k: int = 10, rank: int = 5, reg: float = 0.5, iters: int = 10,
+                      seed: int = 42) -> DataFrame:
+    """The ``k`` games each user is predicted to rate highest among those they have not rated.
+
+    A factor model of the given rank, regularisation and iterations is fitted to
+    all ratings; users get fewer games where fewer are left.
+    """
+    return recommend.recommend_unrated(reliable(rating_matrix(spark, data_dir)), k, rank, reg, iters, seed)
+
+
 # ------------------------------------------------------- similarity ---
 
 def _as_items(pairs: DataFrame) -> DataFrame:
@@ -188,8 +218,12 @@ def minhash_signatures(spark: SparkSession, data_dir: str, n_hashes: int = 100)
 
 
 def lsh_band_candidates(spark: SparkSession, data_dir: str, bands: int = 25, rows: int = 4) -> DataFrame:
-    """Game pairs whose signatures agree on all rows of at least one band, with the band count."""
-    sigs = lsh.minhash_signatures(rater_tokens(spark, data_dir), bands * rows)
+    """Game pairs whose signatures agree on all rows of at least one band, with the band count.
+
+    The rows of a band are unrelated hashes, so a pair of similarity s shares a
+    band with probability 1 - (1 - s^rows)^bands.
+    """
+    sigs = lsh.minhash_signatures(rater_tokens(spark, data_dir), coefficients=digest_coefficients(bands * rows))
     return lsh.band_candidates(sigs, bands, rows).select(
         F.col("set_a").alias("item_a"), F.col("set_b").alias("item_b"), "n_bands")
 
@@ -337,6 +371,12 @@ def community_sweep_levels(spark: SparkSession, data_dir: str, min_shared: int =
     return levels.select("threshold", "n_edges", "n_communities", "modularity")
 
 
+def community_game_profile(spark: SparkSession, data_dir: str, min_shared: int = 7) -> DataFrame:
+    """The games that each community of the user graph has rated, by how many members and how well."""
+    members, _ = _user_communities(spark, data_dir, min_shared)
+    return ratings.group_profile(reliable(members.select(F.col("vertex").alias("user_id"), "community")), rating_matrix(spark, data_dir))
+
+
 # ------------------------------------------------------ reference SQL ---
 # Plain SQL over the raw tables stating what the jobs above return.
 
@@ -417,8 +457,11 @@ h AS (SELECT s, i, min(((48271 * (i + 1)) % 2147483647 * ((tok % 2147483647 + 21
 SELECT s AS item_id, list(v ORDER BY i) AS signature FROM h GROUP BY s
 """
 
-LSH_BAND_CANDIDATES_SQL = f"""
-WITH sig AS ({MINHASH_SIGNATURES_SQL}),
+LSH_BAND_CANDIDATES_SQL = _RATERS + """,
+c AS (SELECT i, 1 + CAST('0x' || substr(md5('a' || i), 1, 15) AS BIGINT) % 2147483646 AS a,
+             CAST('0x' || substr(md5('b' || i), 1, 15) AS BIGINT) % 2147483647 AS b FROM range(100) t(i)),
+h AS (SELECT s, i, min((a * ((tok % 2147483647 + 2147483647) % 2147483647) + b) % 2147483647) AS v FROM r, c GROUP BY s, i),
+sig AS (SELECT s AS item_id, list(v ORDER BY i) AS signature FROM h GROUP BY s),
 b AS (SELECT item_id, k, list_slice(signature, 4 * k + 1, 4 * k + 4) AS key FROM sig, range(25) t(k))
 SELECT x.item_id AS item_a, y.item_id AS item_b, CAST(count(*) AS INTEGER) AS n_bands
 FROM b x JOIN b y ON x.k = y.k AND x.key = y.key AND x.item_id < y.item_id
@@ -462,3 +505,14 @@ WITH RECURSIVE e AS (SELECT src AS v, dst AS w FROM ({USER_COOCCURRENCE_EDGES_SQ
 reach(v, w) AS (SELECT DISTINCT v, v FROM e UNION SELECT reach.v, e.w FROM reach JOIN e ON reach.w = e.v)
 SELECT v AS vertex, min(w) AS component FROM reach GROUP BY v
 """
+
+# All columns but the error of the factor model, whose fit has no SQL.
+RECOMMENDER_COMPARISON_SQL = f"""
+WITH t AS ({_TRAIN}),
+u AS (SELECT user_id, avg(rating) AS um FROM t GROUP BY user_id),
+i AS (SELECT item_id, avg(rating) AS im FROM t GROUP BY item_id),
+p AS (SELECT h.rating AS r, c.prediction, um, im, (SELECT avg(rating) FROM t) AS gm
+      FROM ({USER_CF_PREDICTIONS_SQL}) c JOIN video_holdout h USING (user_id, item_id) JOIN u USING (user_id) JOIN i USING (item_id))
+SELECT count(*) AS n, sqrt(avg((gm - r) ** 2)) AS rmse_global, sqrt(avg((um - r) ** 2)) AS rmse_user,
+       sqrt(avg((im - r) ** 2)) AS rmse_item, sqrt(avg((prediction - r) ** 2)) AS rmse_user_cf FROM p
+"""

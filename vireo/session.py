@@ -96,6 +96,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def claim_output(spark: SparkSession, path: str) -> str:
     """Mark ``path`` as a job output folder, refusing folders that hold anything else.
 

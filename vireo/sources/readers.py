@@ -11,12 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vireo.session import exists
 from vireo.sources import schemas
 
+# Formats a table of a data folder may have, by the ending of its name.
+FORMATS = ("parquet", "json", "csv")
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of table ``name`` inside a data folder of Parquet tables."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+def find_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Location and format of table ``name``: Parquet where the folder has it, else JSON lines, else CSV with a header."""
+    paths = {fmt: f"{data_dir.rstrip('/')}/{name}.{fmt}" for fmt in FORMATS}
+    fmt = next((fmt for fmt, path in paths.items() if exists(spark, path)), FORMATS[0])
+    return paths[fmt], fmt
+
+
+def named_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of a data folder under its declared schema."""
+    path, fmt = find_table(spark, data_dir, name)
+    return read_table(spark, path, schemas.TABLE_SCHEMAS[name], fmt, **({"header": True} if fmt == "csv" else {}))
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -56,6 +68,9 @@ def read_interactions(spark: SparkSession, path: str, fmt: str = "parquet",
     fields = fields or schemas.RATING_FIELDS
     if fmt == "csv":
         raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    elif fmt == "json":
+        # Fields of a JSON object have names but no order.
+        raw = spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in fields)).json(path)
     else:
         raw = spark.read.format(fmt).load(path)
     return by_position(raw, fields)
@@ -69,18 +84,18 @@ def read_pairs(spark: SparkSession, path: str, header: bool = True,
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, "product_reviews"), schemas.PRODUCT_REVIEWS)
+    return named_table(spark, data_dir, "product_reviews")
 
 
 def product_meta(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, "product_meta"), schemas.PRODUCT_META)
+    return named_table(spark, data_dir, "product_meta")
 
 
 def video_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The video rating source, read by position as user_id, item_id, rating."""
-    return read_interactions(spark, table_path(data_dir, "video_ratings"))
+    return read_interactions(spark, *find_table(spark, data_dir, "video_ratings"))
 
 
 def video_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out (user, item, rating) test pairs, read by position."""
-    return read_interactions(spark, table_path(data_dir, "video_holdout"))
+    return read_interactions(spark, *find_table(spark, data_dir, "video_holdout"))

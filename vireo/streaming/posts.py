@@ -128,3 +128,50 @@ def ingest_posts_job(spark: SparkSession, source: str, out_dir: str, trigger: di
     sinks.run(posts.writeStream.format("parquet").option("path", table).outputMode("append"),
               f"{out_dir}/_checkpoints/posts", trigger)
     return spark.read.schema(schemas.POSTS).parquet(table)
+
+
+# Fields without which a line is not a post.
+REQUIRED = ("post_id", "created_at", "received_at", "user_id", "text")
+
+
+def parse_posts(lines: DataFrame) -> DataFrame:
+    """Parse JSON lines (column ``value``) under the schema of the posts: value, and post, null for an invalid line.
+
+    A line is valid if it is one complete object whose fields fit their types and
+    all of ``REQUIRED`` are there.
+    """
+    bad = "unparsed"
+    schema = T.StructType([*schemas.POSTS.fields, T.StructField(bad, T.StringType())])
+    post = F.from_json("value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": bad})
+    # As the only element of a list, an object may have nothing but white space around it.
+    whole = F.coalesce(F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))), F.lit(0)) == 1
+    fine = whole & F.ltrim("value").startswith("{") & F.col(f"post.{bad}").isNull()
+    for name in REQUIRED:
+        fine = fine & F.col(f"post.{name}").isNotNull()
+    found = F.struct(*[F.col(f"post.{f.name}").alias(f.name) for f in schemas.POSTS.fields])
+    return lines.select("value", post.alias("post")).select("value", F.when(fine, found).alias("post"))
+
+
+def parse_posts_job(lines: DataFrame, out_dir: str, trigger: dict | None = None) -> tuple[DataFrame, DataFrame]:
+    """Turn any stream of text lines with a column ``value`` into a table of posts.
+
+    Lines that are no posts go to ``out_dir/quarantine``, unchanged.  Repeated
+    lines are all kept.  Returns the posts and the quarantine (value).
+    """
+    spark = lines.sparkSession
+    claim_output(spark, out_dir)
+    posts_path, bad_path = f"{out_dir}/posts", f"{out_dir}/quarantine"
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_posts(batch).persist()
+        try:
+            sinks.write_batch(parsed.where("post is not null").select("post.*"), posts_path, batch_id)
+            sinks.write_batch(parsed.where("post is null").select("value"), bad_path, batch_id)
+        finally:
+            parsed.unpersist()
+
+    text = lines.select(F.col("value").cast("string").alias("value"))
+    sinks.run(text.writeStream.foreachBatch(emit), f"{out_dir}/_checkpoints/parse", trigger)
+    bad_schema = T.StructType([T.StructField("value", T.StringType())])
+    return tuple(sinks.read_batches(spark, path, schema).drop("batch_id") for path, schema in
+                 ((posts_path, schemas.POSTS), (bad_path, bad_schema)))
