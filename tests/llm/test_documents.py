@@ -43,6 +43,13 @@ def test_shards_are_gapless_and_rebalance_moves_little(docs, workdir):
     assert sharding.assign_shards(empty(sized), ["doc_id"], "size", 3, f"{workdir}/none").count() == 0
 
 
+def test_shards_with_clashing_columns(spark, workdir):
+    rows = spark.createDataFrame([(i, 5, "a", "b", "c", 9) for i in range(50)], "id long, size long, shard string, _first string, first string, slot int")
+    out = sharding.assign_shards(rows, ["id", "slot"], "size", 4, f"{workdir}/map")
+    assert out.columns == ["id", "size", "_first", "first", "virtual_slot", "shard", "slot"]
+    assert sorted(r.id for r in out.collect()) == [*range(50)] and {r.shard for r in out.collect()} <= {0, 1, 2, 3}
+
+
 def test_edited_map_only_moves_slots_to_the_new_shard():
     sizes = {s: rng.randint(1, 100) for s in range(1000)}
     before = sharding.place_slots(sizes, 10, 1000)
@@ -116,6 +123,12 @@ def test_reordered_passages_are_caught(spark, docs):
     found = decontamination.contaminated(more, bench).collect()
     assert sorted({r.doc_id for r in found}) == [1, 2, 3, 10, 20] and {r.item_id for r in found} == {1}
     assert decontamination.contaminated(more, bench.where("false")).count() == 0
+    # Equal names for both ids, ids of texts, and one block per item.
+    named = bench.selectExpr("cast(item_id as string) doc_id", "text")
+    blocks = decontamination.test_blocks(named, "doc_id", "text", block_bytes=500)
+    assert len(blocks) > 1
+    again = decontamination.contaminated(more, named, item_id="doc_id")
+    assert again.columns[:2] == ["doc_id", "item_doc_id"] and sorted(r.doc_id for r in again.collect()) == sorted(r.doc_id for r in found)
     kept = decontamination.decontaminate(docs, bench)
     assert kept.columns == docs.columns and kept.count() == len(ROWS) - 5
 
@@ -131,6 +144,24 @@ def test_quality_separates_what_it_was_taught(spark):
     assert quality.assess(bad[0][1].encode(), untaught)["kept"] and not quality.assess(b"", untaught)["kept"]
 
 
+def test_training_samples_are_limited(spark, monkeypatch):
+    # 3000 rows without an id, and as many with the same one, all with the same few texts.
+    rows = spark.range(6000).selectExpr("if(id < 3000, null, 7L) doc_id", "concat('abc def. ', id % 2) text", "if(id % 2 = 0, 'aa', 'bb') lang")
+    taught = []
+    monkeypatch.setattr(language, "fit_weights", lambda examples, classes, **_: taught.append(len(examples)) or np.zeros((language.BUCKETS, classes)))
+    assert language.train(rows, sample=50).languages == ["aa", "bb"] and language.train(rows, sample=50, most_languages=1).languages == ["aa"]
+    assert max(taught) <= 100
+    monkeypatch.setattr(quality.LineField, "fit", lambda self, documents: taught.append(len(documents)) or self)
+    quality.train(rows, spark.createDataFrame([(7, 1), (7, 0), (7, 0), (None, 1)], "doc_id long, quality int"), sample=50)
+    assert 0 < taught[-1] <= 100
+
+
+def test_quality_column_on_odd_rows(spark, docs):
+    field = spark.sparkContext.broadcast(quality.LineField.empty())
+    rows = docs.select("doc_id", quality.quality(F.col("text"), field).alias("q")).collect()
+    assert len(rows) == len(ROWS) and {r.doc_id for r in rows if r.q.kept} >= {1, 2, 7} and not any(r.q.kept for r in rows if r.doc_id in (4, 5, 6, 8))
+
+
 def test_viterbi_equals_trying_all_labels():
     field = quality.LineField(np.random.default_rng(1).normal(size=(quality.N_FEATURES, 2)), np.random.default_rng(2).normal(size=(2, 2)))
     lines = [[first + rng.randrange(size) for first, size in zip(quality.FIRST, quality.BUCKETS)] for _ in range(7)]
@@ -151,6 +182,21 @@ def test_license_expressions():
     assert (found["n_base"], found["base_labels"], found["labels"]) == (2, "reserved", "apache-2.0,mit,reserved")
 
 
+def test_license_texts_without_names():
+    # The beginnings of the licenses' own texts.
+    texts = {"mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and",
+             "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided",
+             "apache-2.0": "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION\n1. Definitions."}
+    assert {name: licenses.scan(text)["labels"] for name, text in texts.items()} == {name: name for name in texts}
+
+
+def test_licenses_and_languages_of_odd_rows(spark, docs):
+    model = spark.sparkContext.broadcast(language.LanguageModel(["aa"], np.ones((language.BUCKETS, 1), np.float32)))
+    rows = docs.select("doc_id", licenses.licenses(F.col("text")).alias("l"), language.identify(F.col("text"), model).alias("g"))
+    assert {(r.l.n_words, r.l.labels, r.g.lang) for r in rows.where("doc_id in (4, 5, 6)").collect()} == {(0, "", "und")}
+    assert rows.count() == len(ROWS) and empty(docs).select(licenses.licenses(F.col("text"))).count() == 0
+
+
 def test_languages(spark, docs):
     # Made-up languages that use different letters.
     rows = [(i, " ".join("".join(rng.choices(s, k=5)) for _ in range(30)), lang) for i in range(200) for lang, s in [("aa", "abcde"), ("bb", "vwxyz")]]
@@ -178,3 +224,30 @@ def test_token_store_keeps_order(spark, docs, workdir):
         rows = sorted(token_store.read_index(spark, f"{workdir}/{encoding}").collect(), key=lambda r: r.start)
         assert [r.doc_id for r in rows] == [None, *sorted(i for i, _ in ROWS if i)]
         assert [r.start for r in rows] == list(itertools.accumulate([0, *(r.n_tokens for r in rows[:-1])]))
+
+
+def test_starts_point_to_the_documents_own_ids(spark, workdir):
+    import pyarrow.dataset as ds
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # One id on several texts, and missing ids.
+    rows = [(7, "a b c d"), (7, "e"), (7, "f g"), (None, "h i j"), (None, "k"), (1, "l m")] * 3
+    token_store.write_tokens(spark.createDataFrame(rows, "id long, text string"), "id", "text", path, 1, f"{workdir}/ids")
+    table = ds.dataset(f"{workdir}/ids").to_table().sort_by("place")
+    whole = [x for ids in table["ids"].to_pylist() for x in ids]
+    out = token_store.read_index(spark, f"{workdir}/ids", ids=F.col("ids")).collect()
+    assert len(out) == len(rows) and all(whole[r.start:r.start + r.n_tokens] == list(r.ids) for r in out)
+    assert table["doc_id"].to_pylist() == [None] * 6 + [1] * 3 + [7] * 9
+
+
+def test_ids_are_stored_as_set(spark, workdir):
+    import pyarrow.parquet as pq
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(WORDS, k=200))) for i in range(300)], "id long, text string").coalesce(1)
+    for encoding, used in (("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")):
+        token_store.write_tokens(docs, "id", "text", path, 1, f"{workdir}/{encoding}", encoding, row_group_bytes=1 << 17, page_rows=50)
+        files = [pq.ParquetFile(f"{workdir}/{encoding}/{f}") for f in os.listdir(f"{workdir}/{encoding}") if f.endswith(".parquet")]
+        groups = [f.metadata.row_group(i) for f in files for i in range(f.metadata.num_row_groups)]
+        columns = [{g.column(c).path_in_schema: g.column(c) for c in range(g.num_columns)} for g in groups]
+        assert all(used in str(c["ids.list.element"].encodings) or used == "RLE_DICTIONARY" and "PLAIN_DICTIONARY" in str(c["ids.list.element"].encodings)
+                   for c in columns)
+        assert all(c["doc_id"].has_offset_index and c["doc_id"].has_column_index for c in columns)

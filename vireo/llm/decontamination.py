@@ -29,7 +29,7 @@ BLOCK_BYTES = 16 << 20
 WORD = re.compile(r"\w+")
 # Any odd number has an inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
-MATCH = "array<struct<item:int,item_words:int,matched_words:int,tiles:int>>"
+MATCH = "array<struct<item:string,item_words:int,matched_words:int,tiles:int>>"
 
 
 def windows(ids: np.ndarray, length: int) -> np.ndarray:
@@ -99,7 +99,7 @@ class TestItems:
         order = np.argsort(seeds, kind="stable")
         seen = np.zeros(1 << 22, bool)
         seen[seeds >> np.uint64(42)] = True
-        return cls(numbers, [key for key, _ in rows], items, seeds[order], owners[order], seen)
+        return cls(numbers, [key if key is None else str(key) for key, _ in rows], items, seeds[order], owners[order], seen)
 
     def matches(self, text: str, shortest: int, coverage: float) -> list[dict]:
         """The items of which the text holds at least the share ``coverage``."""
@@ -124,7 +124,7 @@ class TestItems:
             tiles = tile(item, ids, shortest)
             marked = sum(length for _, _, length in tiles)
             if marked >= coverage * item.size:
-                found.append({"item": k, "item_words": item.size, "matched_words": marked, "tiles": len(tiles)})
+                found.append({"item": self.keys[k], "item_words": item.size, "matched_words": marked, "tiles": len(tiles)})
         return found
 
 
@@ -140,8 +140,8 @@ def test_blocks(benchmark: DataFrame, id_col: str, text_col: str, shortest: int
 
 
 def matches(text: Column, block: Broadcast, shortest: int = SHORTEST, coverage: float = COVERAGE) -> Column:
-    """The items of one block that a text contains: their places in the block, words, marked words and tiles."""
-    kind = pa.list_(pa.struct([(n, pa.int32()) for n in ("item", "item_words", "matched_words", "tiles")]))
+    """The items of one block that a text contains: their ids as text, words, marked words and tiles."""
+    kind = pa.list_(pa.struct([("item", pa.string())] + [(n, pa.int32()) for n in ("item_words", "matched_words", "tiles")]))
 
     @F.arrow_udf(MATCH)
     def search(texts: pa.Array) -> pa.Array:
@@ -158,18 +158,19 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     Words are runs of letters, digits and underscores in any case.  Items of
     fewer than ``shortest`` words match nothing, and neither do null or empty
     texts.  Repeated documents or items give repeated rows.  Without test items
-    there are no rows.
+    there are no rows.  Where both ids have the same name, the item's gets
+    ``item_`` before it.
     """
-    out = None
+    out, kind = None, benchmark.schema[item_id].dataType
+    item_name = f"item_{item_id}" if item_id == id_col else item_id
     for block in test_blocks(benchmark, item_id, item_text, shortest):
-        keys = F.array(*[F.lit(k).cast(benchmark.schema[item_id].dataType) for k in block.value.keys])
         found = (documents.select(F.col(id_col), F.explode(matches(F.col(text_col), block, shortest, coverage)).alias("m"))
-                 .select(id_col, F.element_at(keys, F.col("m.item") + 1).alias(item_id), "m.item_words", "m.matched_words",
+                 .select(id_col, F.col("m.item").cast(kind).alias(item_name), "m.item_words", "m.matched_words",
                          "m.tiles", (F.col("m.matched_words") / F.col("m.item_words")).alias("coverage")))
         out = found if out is None else out.unionByName(found)
     if out is None:
         kinds = ", ".join(f"`{c}` {t.simpleString()}" for c, t in (
-            (id_col, documents.schema[id_col].dataType), (item_id, benchmark.schema[item_id].dataType)))
+            (id_col, documents.schema[id_col].dataType), (item_name, kind)))
         out = documents.sparkSession.createDataFrame(
             [], f"{kinds}, item_words int, matched_words int, tiles int, coverage double")
     return out

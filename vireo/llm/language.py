@@ -16,12 +16,12 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
-# Documents per language in the training sample, about.
-SAMPLE = 800
+# Documents per language in the training sample, and the most languages that are learned.
+SAMPLE, MOST_LANGUAGES = 800, 200
 PASSES = 3
 UNKNOWN = "und"
 # Term frequencies are shares of a text's runs; this brings them near 1.
@@ -126,16 +126,17 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def train(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-          sample: int = SAMPLE) -> LanguageModel:
+          sample: int = SAMPLE, most_languages: int = MOST_LANGUAGES) -> LanguageModel:
     """Learn from the documents with a language.
 
-    Document frequencies cover all of them.  About ``sample`` documents per
-    language, chosen by a hash of their id, train the regression; a fifth of
-    these only set the temperature.  Without labelled documents every text is
-    ``und``.
+    The ``most_languages`` most frequent languages are learned.  Document
+    frequencies cover all documents with a language.  About ``sample`` per
+    language, and never more, train the regression, chosen by a hash of id and
+    text; a fifth of these only set the temperature.  Ids may be missing or
+    repeated.  Without labelled documents every text is ``und``.
     """
     known = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")
-    held = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    held = {row["lang"]: row["count"] for row in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()}
     languages = sorted(held)
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))
@@ -149,9 +150,12 @@ def train(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         pa.binary())
 
     limit = F.create_map(*[x for lang in languages for x in (F.lit(lang), F.lit(1e6 * sample / held[lang]))])
-    # About ``sample`` rows per language; a row has six bytes per different feature.
-    rows = (known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.element_at(limit, F.col("lang")))
-            .select(F.xxhash64("id", "text").alias("order"), "lang", runs("text").alias("runs")).collect())
+    # Equal rows have equal hashes, so the share alone is no limit.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
+    chosen = (known.withColumn("order", F.xxhash64("id", "text"))
+              .where(F.pmod("order", F.lit(1_000_000)) < F.try_element_at(limit, F.col("lang"))).withColumn("place", place).where(F.col("place") <= sample))
+    # A row has six bytes per different feature.
+    rows = chosen.select("order", "lang", runs("text").alias("runs")).collect()
     examples = []
     for row in sorted(rows, key=lambda r: r["order"]):
         if size := len(row["runs"]) // 6:

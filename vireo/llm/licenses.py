@@ -27,6 +27,15 @@ NOTICES = {
     "cc by sa": "cc-by-sa", "cc by nc": "cc-by-nc", "cc by nd": "cc-by-nd", "cc by nc sa": "cc-by-nc-sa",
     "cc by nc nd": "cc-by-nc-nd", "cc0": "cc0", "public domain": "public-domain", "unlicense": "unlicense",
 }
+# Sentences with which the licenses' own texts begin, for texts that don't name their license.
+OPENINGS = {
+    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
+    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "terms and conditions for use reproduction and distribution": "apache-2.0",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "this program is free software you can redistribute it and or modify it under the terms": "gpl",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+}
 TAG = "spdx license identifier"
 # How freely works under a license may be used, by the start of its name; the longest start counts.
 FREEDOM = {
@@ -92,7 +101,7 @@ def evaluate(expression: str) -> tuple[float, list[str]]:
 
 def _automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for phrase in {*BASE_PHRASES, *NOTICES, TAG}:
+    for phrase in {*BASE_PHRASES, *NOTICES, *OPENINGS, TAG}:
         found.add_word(f" {phrase} ", phrase)
     found.make_automaton()
     return found
@@ -115,7 +124,7 @@ def scan(text: str) -> dict:
         elif phrase == TAG:
             tagged = True
         else:
-            more.add(NOTICES[phrase])
+            more.add(NOTICES.get(phrase) or OPENINGS[phrase])
     values = [freedom(name) for name in base | more]
     for value, names in map(evaluate, EXPRESSION.findall(text) if tagged else []):
         if names:

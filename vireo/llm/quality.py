@@ -16,11 +16,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Documents of each quality that the field is trained on, about.
-SAMPLE = 1500
+# Documents of each quality that the field is trained on, about, and the lines that one of them may have.
+SAMPLE, MOST_LINES = 1500, 2000
 PASSES = 6
 CONTENT_SHARE = 0.5
 MIN_WORDS = 50
@@ -124,11 +124,13 @@ class LineField:
 
 def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           quality_col: str = "quality", sample: int = SAMPLE) -> LineField:
-    """Train on about ``sample`` documents of each quality (0 or 1), chosen by a hash of their id.
+    """Train on about ``sample`` documents of each quality (0 or 1), and never more, chosen by a hash of their id.
 
-    Without labelled documents of both kinds the field keeps everything.
+    Documents of over ``MOST_LINES`` lines are not trained on.  Ids may be
+    missing, which leaves a row out, or repeated.  Without labelled documents of
+    both kinds the field keeps everything.
     """
-    known = labels.select(F.col(id_col).alias("id"), F.col(quality_col).alias("quality")).where("quality in (0, 1) and id is not null")
+    known = labels.select(F.col(id_col).alias("id"), F.col(quality_col).alias("quality")).where("quality in (0, 1) and id is not null").distinct()
     held = {row["quality"]: row["count"] for row in known.groupBy("quality").count().collect()}
     if len(held) < 2:
         return LineField.empty()
@@ -140,10 +142,12 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
         return pa.array([np.array(line_features(t or b"")[0], np.uint8).tobytes() for t in texts.cast(pa.binary()).to_pylist()],
                         pa.binary())
 
-    # About 2 * sample rows of a few bytes per line.
+    # Documents with equal ids all come through the join, so the rows are counted again behind it.
+    place = F.row_number().over(Window.partitionBy("quality").orderBy("order"))
     rows = (documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .join(F.broadcast(chosen), "id").select("id", "quality", features("text").alias("lines")).collect())
-    rows.sort(key=lambda row: hash((row["id"], row["quality"], row["lines"][:8] and len(row["lines"]))))
+            .join(F.broadcast(chosen), "id").select("quality", F.xxhash64("id", "text").alias("order"), features("text").alias("lines"))
+            .where(F.octet_length("lines") <= MOST_LINES * len(BUCKETS)).withColumn("place", place).where(F.col("place") <= sample).collect())
+    rows.sort(key=lambda row: (row["order"], row["quality"]))
     examples = [(np.frombuffer(row["lines"], np.uint8).reshape(-1, len(BUCKETS)), row["quality"]) for row in rows if row["lines"]]
     return LineField.empty().fit(examples)
 

@@ -85,12 +85,13 @@ def assign_shards(records: DataFrame, keys: list[str], size: str, shards: int, m
     gapless from 0.  ``keys`` should tell records apart: rows with equal keys
     share a virtual slot.  Null sizes count as 0.  ``version`` is the number
     under which the new map is stored below ``map_path``; when it is above 0,
-    the version before it is edited.  An empty table gives no rows.
+    the version before it is edited.  An empty table gives no rows.  Columns of
+    the records that are named like an added one are replaced.
     """
     spark = records.sparkSession
-    slotted = records.withColumn("virtual_slot", virtual_slot([F.col(k) for k in keys], slots))
+    slotted = records.select(F.struct("*").alias("record"), virtual_slot([F.col(k) for k in keys], slots).alias("virtual_slot"))
     # At most one row per slot reaches the driver.
-    totals = slotted.groupBy("virtual_slot").agg(F.sum(F.coalesce(size, F.lit(0))), F.count("*")).collect()
+    totals = slotted.groupBy("virtual_slot").agg(F.sum(F.coalesce(F.col("record")[size], F.lit(0))), F.count("*")).collect()
     before = None
     if version:
         before = [None] * slots
@@ -104,9 +105,9 @@ def assign_shards(records: DataFrame, keys: list[str], size: str, shards: int, m
         first.append(filled[shard])
         filled[shard] += rows.get(slot, 0)
     starts = F.split(F.lit(",".join(map(str, first))), ",").cast("array<bigint>")
-    slot_map = load_map(spark, map_path, version).withColumn("_first", F.element_at(starts, F.col("virtual_slot") + 1))
-    within = Window.partitionBy("virtual_slot").orderBy(*keys)
+    slot_map = load_map(spark, map_path, version).withColumn("first", F.element_at(starts, F.col("virtual_slot") + 1))
+    within = Window.partitionBy("virtual_slot").orderBy(*[F.col("record")[k] for k in keys])
     # The map has exactly ``slots`` rows, so it can be broadcast at any input size.
-    return (slotted.withColumn("_nth", F.row_number().over(within))
-            .join(F.broadcast(slot_map), "virtual_slot")
-            .withColumn("slot", F.col("_first") + F.col("_nth") - 1).drop("_first", "_nth"))
+    placed_rows = slotted.withColumn("nth", F.row_number().over(within)).join(F.broadcast(slot_map), "virtual_slot")
+    kept = [F.col("record")[c].alias(c) for c in records.columns if c not in ("virtual_slot", "shard", "slot")]
+    return placed_rows.select(*kept, "virtual_slot", "shard", (F.col("first") + F.col("nth") - 1).alias("slot"))

@@ -1,7 +1,7 @@
 """Token ids as Parquet list columns, in document order and with an index.
 
-Documents are range-partitioned by id, encoded, and written as columns doc_id,
-n_tokens and ids.  Ids are dictionary- or delta-encoded, and row groups and
+Documents are range-partitioned by id, encoded, and written as columns place,
+doc_id, n_tokens and ids.  Ids are dictionary- or delta-encoded, and row groups and
 pages have a set size.  Parquet keeps the smallest and largest doc_id of every
 page, so a reader of a few documents, or of the counts alone, skips the rest of
 the ids.
@@ -32,14 +32,17 @@ def write_tokens(documents: DataFrame, id_col: str, text_col: str, tokenizer_pat
     """Encode every text, append ``end_id`` and write the ids below the new folder ``out_dir`` in ascending order of id.
 
     Null and empty texts consist of ``end_id`` alone.  Null ids come first.
-    Rows with equal ids stay together.
+    Documents with equal ids follow each other in the order of a hash of their
+    texts, which also deals very many of them to several files.  ``place`` rises
+    along the whole sequence and is stored with each document.
     """
     # The tokenizer file has a fixed size of a few MB.
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text())
-    ordered = (documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-               .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
-    packed = ordered.select("doc_id", _with_end(F.col("text"), definition, end_id).alias("packed"))
-    (packed.select("doc_id", (F.octet_length("packed") / 4).cast("long").alias("n_tokens"), unpacked(F.col("packed")).alias("ids"))
+    ordered = (documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("order"))
+               .repartitionByRange("doc_id", "order").sortWithinPartitions("doc_id", "order")
+               .select(F.monotonically_increasing_id().alias("place"), "doc_id", "text"))
+    packed = ordered.select("place", "doc_id", _with_end(F.col("text"), definition, end_id).alias("packed"))
+    (packed.select("place", "doc_id", (F.octet_length("packed") / 4).cast("long").alias("n_tokens"), unpacked(F.col("packed")).alias("ids"))
      .write.options(**ENCODINGS[encoding])
      .option("parquet.block.size", row_group_bytes).option("parquet.page.row.count.limit", page_rows).parquet(out_dir))
 
@@ -60,15 +63,14 @@ def read_index(spark: SparkSession, path: str, **more: Column) -> DataFrame:
     ``more`` adds named columns over the stored ones; without any that use
     ``ids``, no ids are read.
     """
-    # Part files are numbered in the order of their ranges.
-    part = F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("int")
+    # The upper bits of a place are the number of its range.
     rows = spark.read.parquet(path).select(
-        "doc_id", "n_tokens", part.alias("file"), *[column.alias(name) for name, column in more.items()])
+        "place", "doc_id", "n_tokens", F.shiftright("place", 33).cast("int").alias("file"), *[column.alias(name) for name, column in more.items()])
     # One row per file.
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("held")).select(
         "file", F.coalesce(F.sum("held").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("before"))
-    earlier = Window.partitionBy("file").orderBy("doc_id", "n_tokens").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     return rows.join(files, "file").select(
         "doc_id", (F.col("before") + F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))).alias("start"), "n_tokens", "file", *more)
 
