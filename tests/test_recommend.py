@@ -137,3 +137,12 @@ def test_top_unrated_equals_scoring_every_pair(spark, block):
 def test_recommendations_need_ratings(spark):
     out = recommend.recommend_unrated(_train(spark).where("false"))
     assert out.columns == ["user_id", "rank", "item_id", "prediction"] and out.count() == 0
+
+
+def test_tiles_of_a_hot_item_hold_every_pair_once(spark):
+    rnd = random.Random(6)
+    rows = sorted({(u, 1 if rnd.random() < 0.6 else rnd.randint(2, 5)) for u in range(60)} | {(u, 1) for u in range(20)})
+    train = spark.createDataFrame([(u, i, float(u % 5)) for u, i in rows], "user_id long, item_id long, rating double")
+    pairs = lambda tile: sorted(map(tuple, recommend.corated_all_pairs(train, tile).select("user_a", "user_b", "item_id", "x", "y").collect()))
+    want = sorted((a, b, i, float(a % 5), float(b % 5)) for a, i in rows for b, j in rows if i == j and a < b)
+    assert pairs(7) == pairs(2000) == want

@@ -37,15 +37,35 @@ def pearson(corated: DataFrame, a: str = "user_a", b: str = "user_b") -> DataFra
     return g.select(a, b, "n_shared", weight.alias("weight"))
 
 
-def corated_all_pairs(train: DataFrame) -> DataFrame:
-    """Rows (user_a < user_b, x, y) for every item both users rated.
+# Raters of one item that are joined with as many others in one piece.
+RATERS_PER_TILE = 2000
 
-    A self-join on item; adaptive execution splits the partitions of hot
-    items, and the aggregate that follows combines map-side.
+
+def rater_pairs(left: DataFrame, right: DataFrame, item: str, by: tuple[str, str], tile: int = RATERS_PER_TILE) -> DataFrame:
+    """Join two tables on ``item``, the rows of a hot item in tiles.
+
+    ``by`` names a column of each side.  Where an item has over ``tile`` rows in
+    ``right``, a hash of these columns deals both of its sides into parts, and
+    every part of the one meets every part of the other under a key of its own.
+    So all pairs come out once, and no task has to make all pairs of one item.
     """
+    parts = (right.groupBy(item).agg(F.ceil(F.count("*") / tile).cast("int").alias("parts")).where("parts > 1")
+             .select(F.col(item).alias("hot_item"), "parts"))
+    # Only hot items are listed: at most one for every ``tile`` rows.
+    dealt = []
+    for rows, own, other, column in ((left, "part_l", "part_r", by[0]), (right, "part_r", "part_l", by[1])):
+        n = F.coalesce("parts", F.lit(1))
+        dealt.append(rows.join(parts, rows[item] == F.col("hot_item"), "left")
+                     .withColumn(own, F.pmod(F.xxhash64(column), n).cast("int"))
+                     .withColumn(other, F.explode(F.sequence(F.lit(0), n - 1))).drop("hot_item", "parts"))
+    return dealt[0].join(dealt[1], [item, "part_l", "part_r"]).drop("part_l", "part_r")
+
+
+def corated_all_pairs(train: DataFrame, tile: int = RATERS_PER_TILE) -> DataFrame:
+    """Rows (user_a < user_b, x, y) for every item both users rated."""
     l = train.select(F.col("user_id").alias("user_a"), "item_id", F.col("rating").alias("x"))
     r = train.select(F.col("user_id").alias("user_b"), "item_id", F.col("rating").alias("y"))
-    return l.join(r, "item_id").where(F.col("user_a") < F.col("user_b"))
+    return rater_pairs(l, r, "item_id", ("user_a", "user_b"), tile).where(F.col("user_a") < F.col("user_b"))
 
 
 def user_pearson(train: DataFrame) -> DataFrame:
@@ -66,7 +86,7 @@ def user_cf_predict(train: DataFrame, pairs: DataFrame, lo: float = 0.0, hi: flo
     stats = user_rating_stats(train)
     targets = pairs.select(F.col("user_id").alias("a"), F.col("item_id").alias("i")).distinct()
     raters = train.select(F.col("user_id").alias("u"), F.col("item_id").alias("i"), F.col("rating").alias("r_ui"))
-    neigh = targets.join(raters, "i").where(F.col("a") != F.col("u"))
+    neigh = rater_pairs(targets, raters, "i", ("a", "u")).where(F.col("a") != F.col("u"))
     cand = neigh.select("a", "u").distinct()
     ta = train.select(F.col("user_id").alias("a"), "item_id", F.col("rating").alias("x"))
     tu = train.select(F.col("user_id").alias("u"), "item_id", F.col("rating").alias("y"))
