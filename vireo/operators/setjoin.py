@@ -70,7 +70,7 @@ def similarity(measure: str, overlap: Column, na: Column, nb: Column) -> Column:
 
 
 def prefix_tokens(tokens: DataFrame, measure: str, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Tokens in each set's prefix under the global rare-first order, and the set sizes."""
+    """Tokens in each set's prefix under the global rare-first order, with the set's size n; and the set sizes."""
     sizes = set_sizes(tokens)
     freq = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("f"))
     keyed = (tokens.join(freq, "token")
@@ -81,9 +81,9 @@ def prefix_tokens(tokens: DataFrame, measure: str, threshold: float) -> tuple[Da
     per_key = per_key.withColumn("cum", F.sum("c").over(upto)).join(sizes, "set_id")
     k = F.least(F.col("n") - _min_overlap(measure, threshold, F.col("n")) + 1, F.col("n"))
     cutoff = (per_key.where((k >= 1) & (F.col("cum") >= k) & (F.col("cum") - F.col("c") < k))
-              .select("set_id", F.col("okey").alias("cutoff")))
+              .select("set_id", "n", F.col("okey").alias("cutoff")))
     prefix = (keyed.join(cutoff, "set_id").where(F.col("okey") <= F.col("cutoff"))
-              .select("set_id", "token"))
+              .select("set_id", "token", "n"))
     return prefix, sizes
 
 
@@ -112,12 +112,15 @@ def pair_overlap(pairs: DataFrame, tokens: DataFrame, sizes: DataFrame | None =
     return out.withColumn("overlap", F.coalesce(F.col("overlap"), F.lit(0).cast("bigint")))
 
 
-def candidate_pairs(prefix: DataFrame) -> DataFrame:
-    """Distinct pairs (set_a < set_b) sharing at least one prefix token."""
-    a = prefix.select(F.col("set_id").alias("set_a"), "token")
-    b = prefix.select(F.col("set_id").alias("set_b"), "token")
-    return (a.join(b, "token").where(F.col("set_a") < F.col("set_b"))
-            .select("set_a", "set_b").distinct())
+def candidate_pairs(prefix: DataFrame, measure: str, threshold: float) -> DataFrame:
+    """Distinct pairs (set_a < set_b) that share a prefix token and whose sizes allow the threshold.
+
+    The sizes are compared within the join, before pairs are made distinct.
+    """
+    a = prefix.select(F.col("set_id").alias("set_a"), "token", F.col("n").alias("na"))
+    b = prefix.select(F.col("set_id").alias("set_b"), "token", F.col("n").alias("nb"))
+    fits = (F.col("set_a") < F.col("set_b")) & _size_compatible(measure, threshold, F.col("na"), F.col("nb"))
+    return a.join(b, "token").where(fits).select("set_a", "set_b").distinct()
 
 
 def similarity_join(tokens: DataFrame, measure: str, threshold: float) -> DataFrame:
@@ -130,13 +133,7 @@ def similarity_join(tokens: DataFrame, measure: str, threshold: float) -> DataFr
     if measure not in MEASURES:
         raise ValueError(f"unknown measure {measure!r}; use one of {MEASURES}")
     prefix, sizes = prefix_tokens(tokens, measure, threshold)
-    cands = candidate_pairs(prefix)
-    cands = (cands
-             .join(sizes.select(F.col("set_id").alias("set_a"), F.col("n").alias("na")), "set_a")
-             .join(sizes.select(F.col("set_id").alias("set_b"), F.col("n").alias("nb")), "set_b")
-             .where(_size_compatible(measure, threshold, F.col("na"), F.col("nb")))
-             .select("set_a", "set_b"))
-    scored = pair_overlap(cands, tokens, sizes)
+    scored = pair_overlap(candidate_pairs(prefix, measure, threshold), tokens, sizes)
     sim = similarity(measure, F.col("overlap"), F.col("n_a"), F.col("n_b"))
     scored = scored.withColumn("similarity", sim.cast("double") if measure != "overlap" else sim)
     limit = F.lit(int(threshold)) if measure == "overlap" else F.lit(float(threshold))
