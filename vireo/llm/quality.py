@@ -144,9 +144,10 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
 
     # Documents with equal ids all come through the join, so the rows are counted again behind it.
     place = F.row_number().over(Window.partitionBy("quality").orderBy("order"))
+    breaks = F.char_length("text") - F.char_length(F.replace("text", F.lit("\n"), F.lit("")))
     rows = (documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .join(F.broadcast(chosen), "id").select("quality", F.xxhash64("id", "text").alias("order"), features("text").alias("lines"))
-            .where(F.octet_length("lines") <= MOST_LINES * len(BUCKETS)).withColumn("place", place).where(F.col("place") <= sample).collect())
+            .join(F.broadcast(chosen), "id").where(breaks < MOST_LINES).withColumn("order", F.xxhash64("id", "text"))
+            .withColumn("place", place).where(F.col("place") <= sample).select("quality", "order", features("text").alias("lines")).collect())
     rows.sort(key=lambda row: (row["order"], row["quality"]))
     examples = [(np.frombuffer(row["lines"], np.uint8).reshape(-1, len(BUCKETS)), row["quality"]) for row in rows if row["lines"]]
     return LineField.empty().fit(examples)
