@@ -25,7 +25,7 @@ LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 # Words of one group that are compared in one piece, and rows of the matrix compared at a time.
 TILE, ROWS = 2048, 128
 # Different words that a task counts before it hands them on.
-HELD = 500_000
+HELD = 150_000
 
 
 def ascii_lower(text: bytes) -> str:
