@@ -5,12 +5,14 @@ from __future__ import annotations
 import itertools
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from vireo.llm import byte_bpe, decontamination, language, licenses, quality, sharding, simhash, token_store
+from vireo.llm.jobs import tokenizer_file
 
 rng = random.Random(4)
 WORDS = ["".join(rng.choices("aeioulnrst", k=rng.randint(2, 8))) for _ in range(400)]
@@ -251,3 +253,20 @@ def test_ids_are_stored_as_set(spark, workdir):
         assert all(used in str(c["ids.list.element"].encodings) or used == "RLE_DICTIONARY" and "PLAIN_DICTIONARY" in str(c["ids.list.element"].encodings)
                    for c in columns)
         assert all(c["doc_id"].has_offset_index and c["doc_id"].has_column_index for c in columns)
+
+
+@pytest.mark.parametrize("definition", [
+    lambda: Path(tokenizer_file("word_bpe_49k.json")).read_text(),
+    lambda: byte_bpe.tokenizer_json(byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))])
+def test_words_are_encoded_as_in_whole_texts_also_when_some_are_forgotten(definition, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 50)
+    monkeypatch.setattr(byte_bpe, "KEPT", 10)
+    one = byte_bpe.WordEncoder(definition())
+    # Made-up texts of parts that meet in odd ways.
+    parts = ["the", "Night", "\n", "\n\n", " ", "  ", "\t", "\r\n", ".", "'s", "'", "É", "naïve", "ß", "×", "İ", "ǅ", "\u0301", "\u00a0", "中", "7", "😀"]
+    chosen = random.Random(5)
+    for _ in range(5000):
+        text = "".join(chosen.choices(parts, k=chosen.randint(0, 12)))
+        assert one(text) == one.ids(text), ascii(text)
+        assert len(one) <= 50
+    assert one("a\n" * 100_000 + "a") == one.ids("a\n" * 100_000 + "a")

@@ -15,6 +15,7 @@ import json
 import re
 from array import array
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -28,10 +29,10 @@ from tokenizers import Tokenizer
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space after anything but white space in Unicode's sense.  No piece of a tokenizer goes on from a word into white space.
 CUT = re.compile("(?<=[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]) ")
-# Letters, then punctuation other than an apostrophe: pieces of a tokenizer end in between.
-MARKED = re.compile(r"([a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+)([!-&(-/:-@\[-`{-~]+)")
-# Encoded words a Python worker remembers, and the longest it does.
-REMEMBERED, LONGEST = 500_000, 40
+# ASCII punctuation but the apostrophe: pieces of a tokenizer end between letters and these.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+# Encoded words a Python worker remembers, those it keeps when they get too many, and the longest it remembers.
+REMEMBERED, KEPT, LONGEST = 500_000, 100_000, 40
 
 
 def byte_characters() -> list[str]:
@@ -63,31 +64,58 @@ class WordEncoder(dict):
     """Encodes texts word by word; holds the packed ids of the words it has seen, each with a space before it.
 
     That gives the ids of the whole text for every tokenizer whose pieces end
-    before white space and between letters and punctuation.
+    before white space, between a line break and what follows it, and between
+    letters and punctuation.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.marks = lru_cache(maxsize=10_000)(self.ids)
-        # What the tokenizer makes of a space and of capitals before it merges; other ASCII letters stay as they are.
+        self.opening = lru_cache(maxsize=50_000)(self.first_in_line)
+        # What the tokenizer makes of a space and of capitals before it merges.
         normalizer, self.merge = self.tokenizer.normalizer, self.tokenizer.model.tokenize
         shown = self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(" A") if normalizer else " A")[0][0]
         self.space, self.lower = shown[:-1], shown[-1] == "a"
+        stand_in = byte_characters()
+        self.shown = {code: "".join(stand_in[b] for b in chr(code).encode()) for code in range(128, 256)}
 
     def ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def merged(self, letters: str, before: str) -> bytes:
+        """The ids of a single piece: Latin-1 letters behind ``before``."""
+        piece = letters.lower() if self.lower else letters
+        return array("I", [t.id for t in self.merge(before + (piece if piece.isascii() else piece.translate(self.shown)))]).tobytes()
+
+    def first_in_line(self, word: str) -> bytes:
+        """The ids of a word that has no space before it."""
+        letters = word.rstrip(MARKS)
+        if letters.isalpha() and max(letters) < "\u0100":
+            return self.merged(letters, "") + (self.marks(word[len(letters):]) if len(letters) < len(word) else b"")
+        return self.ids(word)
+
     def learn(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():
-            packed = array("I", [t.id for t in self.merge(self.space + (word.lower() if self.lower else word))]).tobytes()
-        elif marked := MARKED.fullmatch(word):
-            packed = self[marked[1]] + self.marks(marked[2])
-        else:
+        letters = word.rstrip(MARKS)
+        if "\n" in word:
+            first, *lines = word.split("\n")
+            if all(part and part == part.strip() for part in (first, *lines)):
+                # Hardly any two words meet twice at the end of a line, so the pair is not remembered.
+                line_break = self.marks("\n")
+                return self[first] + b"".join([line_break + (self.opening if len(line) <= LONGEST else self.ids)(line) for line in lines])
             packed = self.ids(" " + word)
+        elif not letters.isalpha() or max(letters) > "\u024f" or "\u0130" in letters:
+            packed = self.ids(" " + word)
+        elif len(letters) < len(word):
+            packed = self[letters] + self.marks(word[len(letters):])
+        else:
+            packed = self.merged(word, self.space) if max(word) < "\u0100" else self.ids(" " + word)
         if len(word) <= LONGEST and not word[-1:].isspace() and word:
             if len(self) >= REMEMBERED:
+                # Frequent words are met early, so most of them are among the first.
+                first_met = dict(islice(self.items(), KEPT))
                 self.clear()
+                self.update(first_met)
             self[word] = packed
         return packed
 
