@@ -32,7 +32,7 @@ CUT = re.compile("(?<=[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205
 # ASCII punctuation but the apostrophe: pieces of a tokenizer end between letters and these.
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # Encoded words a Python worker remembers, those it keeps when they get too many, and the longest it remembers.
-REMEMBERED, KEPT, LONGEST = 500_000, 100_000, 40
+REMEMBERED, KEPT, LONGEST = 500_000, 400_000, 40
 
 
 def byte_characters() -> list[str]:
@@ -97,7 +97,9 @@ class WordEncoder(dict):
 
     def learn(self, word: str) -> bytes:
         letters = word.rstrip(MARKS)
-        if "\n" in word:
+        if word.isascii() and word.isalpha():
+            packed = self.merged(word, self.space)
+        elif "\n" in word:
             first, *lines = word.split("\n")
             if all(part and part == part.strip() for part in (first, *lines)):
                 # Hardly any two words meet twice at the end of a line, so the pair is not remembered.

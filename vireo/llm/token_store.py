@@ -41,8 +41,8 @@ def write_tokens(documents: DataFrame, id_col: str, text_col: str, tokenizer_pat
     ordered = (documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("order"))
                .repartitionByRange("doc_id", "order").sortWithinPartitions("doc_id", "order")
                .select(F.monotonically_increasing_id().alias("place"), "doc_id", "text"))
-    packed = ordered.select("place", "doc_id", _with_end(F.col("text"), definition, end_id).alias("packed"))
-    (packed.select("place", "doc_id", (F.octet_length("packed") / 4).cast("long").alias("n_tokens"), unpacked(F.col("packed")).alias("ids"))
+    encoded = ordered.select("place", "doc_id", unpacked(_with_end(F.col("text"), definition, end_id)).alias("ids"))
+    (encoded.select("place", "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
      .write.options(**ENCODINGS[encoding])
      .option("parquet.block.size", row_group_bytes).option("parquet.page.row.count.limit", page_rows).parquet(out_dir))
 
