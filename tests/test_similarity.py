@@ -9,7 +9,7 @@ import pytest
 
 from vireo.operators import lsh
 from vireo.operators.evaluate import pair_precision_recall
-from vireo.operators.setjoin import similarity_join
+from vireo.operators.setjoin import overlap_join, similarity_join
 
 
 def _tokens(spark, sets, token_type="long"):
@@ -70,6 +70,13 @@ def test_exact_join_matches_brute_force(spark, measure, threshold):
         assert got[k] == pytest.approx(v)
 
 
+def test_sets_in_different_blocks_meet_once(spark):
+    sets = _random_sets(4, n_sets=40)
+    got = [(r.set_a, r.set_b, r.n_a, r.n_b, r.overlap) for r in overlap_join(_tokens(spark, sets), "overlap", 0, block_tokens=40).collect()]
+    want = [(a, b, len(sets[a]), len(sets[b]), len(set(sets[a]) & set(sets[b]))) for a in sets for b in sets if a < b]
+    assert sorted(got) == sorted(want)
+
+
 def test_string_ids_use_binary_order(spark):
     rows = [("b", "x"), ("a", "x"), ("B", "x"), ("a", "y"), ("b", "y"), ("B", "y")]
     df = spark.createDataFrame(rows, "set_id string, token string")

@@ -20,18 +20,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vireo.operators.indexing import dense_index, prior_min, running_sum
-from vireo.operators.setjoin import similarity_join, token_sets
+from vireo.operators.setjoin import set_sizes, similarity_join, token_sets
 from vireo.session import reliable
 
 
 def cooccurrence_edges(df: DataFrame, node: str, via: str, min_shared: int = 7) -> DataFrame:
     """Link every two ``node`` values sharing at least ``min_shared`` distinct ``via`` values.
 
-    An exact overlap join by prefix filtering (see ``operators.setjoin``):
-    the most shared ``via`` values never enter the candidate join.
+    An exact overlap join, counted block by block (see ``operators.setjoin``):
+    pairs below ``min_shared`` never leave a task.
     Returns src < dst, shared.
     """
     tokens = token_sets(df, node, via)
+    if min_shared > 1:
+        # Nodes with fewer values have no edge.
+        tokens = tokens.join(set_sizes(tokens).where(F.col("n") >= min_shared), "set_id", "left_semi")
     pairs = similarity_join(tokens, "overlap", min_shared)
     return pairs.select(F.col("set_a").alias("src"), F.col("set_b").alias("dst"),
                         F.col("overlap").cast("bigint").alias("shared"))
