@@ -207,3 +207,19 @@ def test_graph_without_edges_gives_empty_results(spark, kind):
     assert members.count() == 0 and levels.count() == 0
     if kind == "long":
         assert graph.shortest_paths(edges).count() == 0
+
+
+def test_hubs_and_separate_parts_of_a_graph(spark):
+    # Hubs fill several rows of neighbours, and the last part is out of reach for most roots.
+    edges = sorted({*random_graph(5, 90, 0.03), *((v, 200) for v in range(1, 60)), *((v, 201) for v in range(30, 91)), (300, 301), (301, 302)})
+    bet, paths = brandes(edges)
+    e = _edges(spark, edges)
+    assert {(r.src, r.dst): r.betweenness for r in graph.edge_betweenness(e).collect()} == pytest.approx(bet)
+    for shared in (1000, 0):
+        found = graph.shortest_paths(e, shared).collect()
+        assert len(found) == len(paths) and all(paths[r.root, r.vertex] == (r.depth, r.n_paths) for r in found)
+
+
+def test_shortest_paths_of_a_graph_that_tasks_can_hold_need_no_joins(spark):
+    plan = graph.shortest_paths(_edges(spark, EXAMPLE))._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "Join" not in plan and "Union" not in plan
