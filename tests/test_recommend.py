@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,3 +147,36 @@ def test_tiles_of_a_hot_item_hold_every_pair_once(spark):
     pairs = lambda tile: sorted(map(tuple, recommend.corated_all_pairs(train, tile).select("user_a", "user_b", "item_id", "x", "y").collect()))
     want = sorted((a, b, i, float(a % 5), float(b % 5)) for a, i in rows for b, j in rows if i == j and a < b)
     assert pairs(7) == pairs(2000) == want
+
+
+@pytest.mark.parametrize("block_ratings", [40, 500_000])
+def test_weights_and_predictions_in_blocks_equal_plain_python(spark, block_ratings):
+    rnd = random.Random(4)
+    table = {u: {i: rnd.choice([1, 2, 2.5, 4, 5]) for i in rnd.sample(range(15), rnd.randint(1, 8))} for u in range(40)}
+    table[40] = {i: 1 / 3 for i in range(6)}
+
+    def weight(a, b):
+        both = sorted(table[a].keys() & table[b].keys())
+        x, y = ([table[u][i] for i in both] for u in (a, b))
+        if len(set(x)) < 2 or len(set(y)) < 2:
+            return len(both), 0.0
+        return len(both), statistics.correlation(x, y)
+
+    weights = {(a, b): weight(a, b) for a in table for b in table if a != b and table[a].keys() & table[b].keys()}
+    pearson = recommend.user_pearson(_train(spark, table), block_ratings)
+    got = {(r.user_a, r.user_b): (r.n_shared, r.weight) for r in pearson.collect()}
+    assert got.keys() == {(a, b) for a, b in weights if a < b}
+    assert all(got[k][0] == weights[k][0] and got[k][1] == pytest.approx(weights[k][1], abs=1e-9) for k in got)
+    # No pair of users is ever a row of a shuffle.
+    plan = pearson._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and plan.count("Join") == 1
+
+    pairs = [(a, i) for a in table for i in range(15) if i not in table[a]]
+    want = {}
+    for a, i in pairs:
+        near = [(weights[a, u][1], r[i] - (sum(r.values()) - r[i]) / max(len(r) - 1, 1)) for u, r in table.items() if i in r and (a, u) in weights]
+        den = sum(abs(w) for w, _ in near)
+        if near:
+            want[a, i] = min(5.0, max(0.0, statistics.fmean(table[a].values()) + (sum(w * d for w, d in near) / den if den > 1e-9 else 0.0)))
+    found = recommend.user_cf_predict(_train(spark, table), spark.createDataFrame(pairs, "user_id long, item_id long"), block_ratings=block_ratings)
+    assert {(r.user_id, r.item_id): r.prediction for r in found.collect()} == pytest.approx(want)

@@ -197,18 +197,19 @@ ROW, ROWS_AT_ONCE = 16, 64
 
 
 def neighbour_rows(src: np.ndarray, dst: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The neighbours of the vertices 0 to n - 1 in rows of ``ROW``, filled up with n.
+    """The neighbours of the vertices 0 to n - 1, in order, in rows of ``ROW``, filled up with n.
 
     Returns the vertex of each row, the rows, and the places in them of every
     edge, first as seen from ``dst``, then from ``src``.
     """
-    head, order = np.r_[dst, src], np.argsort(np.r_[dst, src], kind="stable")
+    head, tail = np.r_[dst, src], np.r_[src, dst]
+    order = np.lexsort((tail, head))
     degree = np.bincount(head, minlength=n)
     rows, place = -(-degree // ROW), np.empty_like(order)
     place[order] = np.arange(head.size)
     place += ((np.cumsum(rows) - rows) * ROW - np.cumsum(degree) + degree)[head]
     near = np.full(rows.sum() * ROW, n, np.int32)
-    near[place] = np.r_[src, dst]
+    near[place] = tail
     return np.repeat(np.arange(n), rows), near.reshape(-1, ROW), place
 
 

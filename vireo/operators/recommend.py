@@ -18,25 +18,6 @@ from vireo.operators.ratings import user_rating_stats
 from vireo.session import reliable
 
 
-def pearson(corated: DataFrame, a: str = "user_a", b: str = "user_b") -> DataFrame:
-    """Pearson correlation per (a, b) over co-rated rows ``(a, b, x, y)``.
-
-    Each side is centred on its mean over the shared items only.  Uses the
-    numerically stable central-moment aggregates (exactly zero variance for
-    constant ratings) and returns weight 0 when a variance is zero.
-    Returns a, b, n_shared, weight.
-    """
-    g = corated.groupBy(a, b).agg(
-        F.count(F.lit(1)).alias("n_shared"),
-        F.covar_pop("x", "y").alias("cov"),
-        F.var_pop("x").alias("vx"),
-        F.var_pop("y").alias("vy"))
-    den = F.sqrt(F.col("vx") * F.col("vy"))
-    weight = F.when(den == 0, F.lit(0.0)).otherwise(
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("cov") / den)))
-    return g.select(a, b, "n_shared", weight.alias("weight"))
-
-
 # Raters of one item that are joined with as many others in one piece.
 RATERS_PER_TILE = 2000
 
@@ -68,41 +49,162 @@ def corated_all_pairs(train: DataFrame, tile: int = RATERS_PER_TILE) -> DataFram
     return rater_pairs(l, r, "item_id", ("user_a", "user_b"), tile).where(F.col("user_a") < F.col("user_b"))
 
 
-def user_pearson(train: DataFrame) -> DataFrame:
-    """Pearson weight of every pair of users sharing at least one training item."""
-    return pearson(corated_all_pairs(train))
+# Ratings in a block of users, and pairs of users that a task compares at a time.
+BLOCK_RATINGS, PAIRS_AT_ONCE = 500_000, 1 << 19
+
+
+def _blocks(train: DataFrame, block_ratings: int) -> int:
+    """Number of blocks of users; small inputs get enough to keep all cores busy."""
+    return max(-(-train.count() // block_ratings), math.isqrt(2 * train.sparkSession.sparkContext.defaultParallelism) + 1)
+
+
+def _user_blocks(rows: DataFrame, blocks: int, names: list[str]) -> DataFrame:
+    """All rows (user_id, item_id, rating) in one row per block of users: block and three arrays under the given names."""
+    return (rows.where("user_id is not null and item_id is not null")
+            .groupBy(F.pmod(F.xxhash64("user_id"), F.lit(blocks)).cast("int").alias("block"))
+            .agg(F.collect_list(F.struct("user_id", "item_id", F.col("rating").cast("double").alias("rating"))).alias("rows"))
+            .select("block", *[F.col(f"rows.{column}").alias(name) for column, name in zip(("user_id", "item_id", "rating"), names)]))
 
 
-def user_cf_predict(train: DataFrame, pairs: DataFrame, lo: float = 0.0, hi: float = 5.0) -> DataFrame:
+def _by_item(user: np.ndarray, item: np.ndarray, rating: np.ndarray, n_items: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Raters and ratings item by item, and where each item starts."""
+    order = np.argsort(item, kind="stable")
+    return user[order], rating[order], np.r_[0, np.cumsum(np.bincount(item, minlength=n_items))]
+
+
+def _places(first: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of raters of each given item, and the places of them all one after the other."""
+    n = first[item + 1] - first[item]
+    return n, np.repeat(first[item] - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
+def pearson_blocks(user: np.ndarray, item: np.ndarray, rating: np.ndarray, n_users: int, raters: tuple[np.ndarray, np.ndarray, np.ndarray],
+                   width: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Pearson correlation of users with the ``width`` users of ``raters``, a bounded number of pairs at a time.
+
+    Each side is centred on its mean over the shared items only, and the weight
+    is 0 when a variance is zero.  Users and items are numbers from 0.  Yields
+    the first user and the one after the last, the pairs with a shared item as
+    places in the matrix of these users and the raters, the number of shared
+    items and the weights.
+    """
+    holder, given, first = raters
+    order = np.argsort(user, kind="stable")
+    user, item, rating = user[order], item[order], rating[order]
+    ends = np.searchsorted(user, np.arange(n_users + 1))
+    work, start = np.r_[0, np.cumsum(first[item + 1] - first[item])][ends], 0
+    while start < n_users:
+        most = int(np.searchsorted(work, work[start] + PAIRS_AT_ONCE, "right")) - 1
+        end = max(start + 1, min(most, start + PAIRS_AT_ONCE // width, n_users))
+        part = slice(ends[start], ends[end])
+        n, at = _places(first, item[part])
+        cell = np.repeat((user[part] - start) * width, n) + holder[at]
+        shared = np.bincount(cell, minlength=(end - start) * width)
+        pairs = np.flatnonzero(shared)
+        shared[pairs], count = np.arange(pairs.size), shared[pairs]
+        pair, x, y = shared[cell], np.repeat(rating[part], n), given[at]
+        # Measured from one of the pair's own ratings, equal ratings have a variance of exactly zero.
+        for values in (x, y):
+            base = np.empty(pairs.size)
+            base[pair] = values
+            values -= base[pair]
+        total = lambda values: np.bincount(pair, values, pairs.size)
+        sx, sy = total(x), total(y)
+        spread = np.sqrt(np.maximum(total(x * x) - sx * sx / count, 0.0) * np.maximum(total(y * y) - sy * sy / count, 0.0))
+        weight = np.divide(total(x * y) - sx * sy / count, spread, out=np.zeros(pairs.size), where=spread != 0)
+        yield start, end, pairs, count, weight.clip(-1.0, 1.0)
+        start = end
+
+
+def _numbered(*columns: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct values of all columns, and each column as places among them."""
+    values, place = np.unique(np.concatenate([c.to_numpy(zero_copy_only=False) for c in columns]), return_inverse=True)
+    return values, np.split(place, np.cumsum([len(c) for c in columns])[:-1])
+
+
+def user_pearson(train: DataFrame, block_ratings: int = BLOCK_RATINGS) -> DataFrame:
+    """Pearson weight of every pair of users sharing at least one training item.
+
+    Users are dealt into blocks, and every two blocks meet in one task, so pairs
+    are never shuffled.  Returns user_a < user_b, n_shared, weight.
+    """
+    train = reliable(train.select("user_id", "item_id", "rating").where("rating is not null"))
+    blocks = _blocks(train, block_ratings)
+    packed = reliable(_user_blocks(train, blocks, ["users", "items", "ratings"]))
+    left = packed.select(F.col("block").alias("left"), *[F.col(c).alias(f"left_{c}") for c in ("users", "items", "ratings")],
+                         F.explode(F.sequence("block", F.lit(blocks - 1))).alias("block"))
+    met = left.join(packed, "block").repartition(blocks * (blocks + 1) // 2, "left", "block")
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            users_l, items_l, x, users_r, items_r, y = (row.column(c)[0].values for c in (
+                "left_users", "left_items", "left_ratings", "users", "items", "ratings"))
+            (ids_l, (user_l,)), (ids_r, (user_r,)), (items, (item_l, item_r)) = _numbered(users_l), _numbered(users_r), _numbered(items_l, items_r)
+            raters = _by_item(user_r, item_r, y.to_numpy(), items.size)
+            for start, _, pairs, count, weight in pearson_blocks(user_l, item_l, x.to_numpy(), ids_l.size, raters, ids_r.size):
+                a, b = ids_l[start + pairs // ids_r.size], ids_r[pairs % ids_r.size]
+                # Both orders of a pair are met within a block.
+                kept = a < b if row.column("left")[0] == row.column("block")[0] else slice(None)
+                a, b = a[kept], b[kept]
+                yield pa.RecordBatch.from_arrays([pa.array(np.where(a < b, a, b)), pa.array(np.where(a < b, b, a)), pa.array(count[kept]),
+                                                  pa.array(weight[kept])], ["user_a", "user_b", "n_shared", "weight"])
+
+    kind = train.schema["user_id"].dataType.simpleString()
+    return met.mapInArrow(weigh, f"user_a {kind}, user_b {kind}, n_shared long, weight double")
+
+
+def user_cf_predict(train: DataFrame, pairs: DataFrame, lo: float = 0.0, hi: float = 5.0, block_ratings: int = BLOCK_RATINGS) -> DataFrame:
     """Neighbourhood prediction for each (user_id, item_id) of ``pairs``.
 
     prediction = mean(a) + sum(w(a,u) d(u)) / sum(|w(a,u)|), clamped to [lo, hi],
     with d(u) = r(u,i) - (total(u) - r(u,i)) / (n(u) - 1) and the fraction 0
     when sum |w| = 0.  Neighbours are all users u != a who rated i and share a
-    training item with a (no top-k).  Weights are computed only for the
-    (target user, neighbour) pairs the predictions need.  Pairs without a
-    neighbour get no row.
+    training item with a (no top-k).  Every block of target users meets every
+    block of users in one task, which weighs them and hands on the sums of its
+    neighbours for each pair.  Pairs without a neighbour get no row.
     """
-    stats = user_rating_stats(train)
-    targets = pairs.select(F.col("user_id").alias("a"), F.col("item_id").alias("i")).distinct()
-    raters = train.select(F.col("user_id").alias("u"), F.col("item_id").alias("i"), F.col("rating").alias("r_ui"))
-    neigh = rater_pairs(targets, raters, "i", ("a", "u")).where(F.col("a") != F.col("u"))
-    cand = neigh.select("a", "u").distinct()
-    ta = train.select(F.col("user_id").alias("a"), "item_id", F.col("rating").alias("x"))
-    tu = train.select(F.col("user_id").alias("u"), "item_id", F.col("rating").alias("y"))
-    weights = pearson(cand.join(ta, "a").join(tu, ["u", "item_id"]), "a", "u")
-    su = stats.select(F.col("user_id").alias("u"), F.col("total").alias("total_u"), F.col("n").alias("n_u"))
-    contrib = (neigh.join(weights, ["a", "u"]).join(su, "u")
-               .withColumn("d", F.col("r_ui") - F.try_divide(F.col("total_u") - F.col("r_ui"), F.col("n_u") - 1)))
-    agg = contrib.groupBy("a", "i").agg(
-        F.sum(F.col("weight") * F.col("d")).alias("num"),
-        F.sum(F.abs("weight")).alias("den"))
-    sa = stats.select(F.col("user_id").alias("a"), F.col("mean").alias("mean_a"))
-    raw = F.col("mean_a") + F.when(F.col("den") == 0, F.lit(0.0)).otherwise(F.col("num") / F.col("den"))
-    return (agg.join(sa, "a")
-            .select(F.col("a").alias("user_id"), F.col("i").alias("item_id"),
-                    F.least(F.lit(hi), F.greatest(F.lit(lo), raw)).alias("prediction"))
-            .where(F.col("prediction").isNotNull()))
+    train = reliable(train.select("user_id", "item_id", "rating").where("rating is not null"))
+    blocks = _blocks(train, block_ratings)
+    targets = pairs.select("user_id", "item_id").distinct()
+    # The pairs to predict go with their users' ratings, as rows without a rating.
+    wanted = (train.join(targets.select("user_id").distinct(), "user_id", "left_semi")
+              .unionByName(targets.withColumn("rating", F.lit(None).cast("double"))))
+    left = (_user_blocks(wanted, blocks, ["left_users", "left_items", "left_ratings"]).withColumnRenamed("block", "left")
+            .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+    met = left.join(_user_blocks(train, blocks, ["users", "items", "ratings"]), "block").repartition(blocks * blocks, "left", "block")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            users_l, items_l, x, users_r, items_r, y = (row.column(c)[0].values for c in (
+                "left_users", "left_items", "left_ratings", "users", "items", "ratings"))
+            (ids_l, (user_l,)), (ids_r, (user_r,)), (items, (item_l, item_r)) = _numbered(users_l), _numbered(users_r), _numbered(items_l, items_r)
+            rated, x, y = x.is_valid().to_numpy(zero_copy_only=False), x.to_numpy(zero_copy_only=False), y.to_numpy()
+            raters = holder, given, first = _by_item(user_r, item_r, y, items.size)
+            total, n_rated = np.bincount(user_r, y), np.bincount(user_r)
+            order = np.argsort(user_l[~rated], kind="stable")
+            target, goal = user_l[~rated][order], item_l[~rated][order]
+            for start, end, met_users, _, weight in pearson_blocks(user_l[rated], item_l[rated], x[rated], ids_l.size, raters, ids_r.size):
+                weights = np.full((end - start) * ids_r.size, np.nan)
+                weights[met_users] = weight
+                part = slice(*np.searchsorted(target, [start, end]))
+                n, at = _places(first, goal[part])
+                a, u, r = np.repeat(np.arange(n.size), n), holder[at], given[at]
+                w = weights[(target[part][a] - start) * ids_r.size + u]
+                near = ~np.isnan(w) & (ids_l[target[part][a]] != ids_r[u])
+                a, u, r, w = a[near], u[near], r[near], w[near]
+                # Who rated nothing else has no mean to differ from, and a weight of 0.
+                d = r - (total[u] - r) / np.maximum(n_rated[u] - 1, 1)
+                found = np.flatnonzero(np.bincount(a, minlength=n.size))
+                sums = [np.bincount(a, values, n.size)[found].astype(float) for values in (w * d, np.abs(w))]
+                yield pa.RecordBatch.from_arrays([pa.array(ids_l[target[part][found]]), pa.array(items[goal[part][found]]), *map(pa.array, sums)],
+                                                 ["user_id", "item_id", "num", "den"])
+
+    kinds = [train.schema[c].dataType.simpleString() for c in ("user_id", "item_id")]
+    sums = (met.mapInArrow(add_up, "user_id {}, item_id {}, num double, den double".format(*kinds))
+            .groupBy("user_id", "item_id").agg(*[F.sum(c).alias(c) for c in ("num", "den")]))
+    raw = F.col("mean") + F.when(F.col("den") == 0, F.lit(0.0)).otherwise(F.col("num") / F.col("den"))
+    return (sums.join(user_rating_stats(train).select("user_id", "mean"), "user_id")
+            .select("user_id", "item_id", F.least(F.lit(hi), F.greatest(F.lit(lo), raw)).alias("prediction")))
 
 
 # ---------------------------------------------------------------- ALS ---
