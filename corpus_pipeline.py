@@ -61,9 +61,9 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document: doc_id, n_tokens, ids."""
     definition, _ = byte_bpe.shared_tokenizer(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
-    packed = docs.select("doc_id", byte_bpe.encode(F.col("text"), definition).alias("packed"))
-    return packed.select("doc_id", (F.octet_length("packed") / 4).cast("long").alias("n_tokens"),
-                         byte_bpe.unpacked(F.col("packed")).alias("ids"))
+    # Both steps in one expression run in the same Python worker; a second one per task would remember all words again.
+    ids = byte_bpe.unpacked(byte_bpe.encode(F.col("text"), definition))
+    return docs.select("doc_id", ids.alias("ids")).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 
 STAGES = [

@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Values that are copied out of a column at a time.
+COPIED = 256
+
+
+def each_value(column: pa.Array) -> Iterator:
+    """The values of a column in order, without a copy of the whole column as Python objects."""
+    for start in range(0, len(column), COPIED):
+        yield from column.slice(start, COPIED).to_pylist()
+
 
 def hashtag_tokens(text: Column) -> Column:
     """Array of tokens of ``text`` split on the single space character.

@@ -25,6 +25,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from vireo.functions.text import each_value
+
 # How texts fall into pieces that are merged separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space after anything but white space in Unicode's sense.  No piece of a tokenizer goes on from a word into white space.
@@ -157,7 +159,7 @@ def encode(text: Column, definition: Broadcast) -> Column:
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
         one = encoder(definition.value)
-        return pa.array([one(t) if t else b"" for t in texts.to_pylist()], pa.binary())
+        return pa.array([one(t) if t else b"" for t in each_value(texts)], pa.binary())
     return encoded(text)
 
 
@@ -174,9 +176,11 @@ def unpacked(ids: Column) -> Column:
     """Packed ids as an array of integers."""
     @F.arrow_udf("array<int>")
     def listed(packed: pa.Array) -> pa.Array:
-        parts = [p or b"" for p in packed.to_pylist()]
-        ends = np.cumsum([0, *(len(p) // 4 for p in parts)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), "<i4")))
+        # The bytes of a column lie one after the other, so they are read as numbers where they are.
+        packed = packed.fill_null(b"")
+        _, ends, held = packed.buffers()
+        ends = np.frombuffer(ends, np.int32, len(packed) + 1, 4 * packed.offset) // 4 if len(packed) else np.zeros(1, np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(held or b"", "<i4", ends[-1])))
     return listed(ids)
 
 

@@ -23,6 +23,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vireo.functions.text import each_value
+
 SHORTEST = 5
 COVERAGE = 0.5
 BLOCK_BYTES = 16 << 20
@@ -146,7 +148,7 @@ def matches(text: Column, block: Broadcast, shortest: int = SHORTEST, coverage:
     @F.arrow_udf(MATCH)
     def search(texts: pa.Array) -> pa.Array:
         items = block.value
-        return pa.array([items.matches(t or "", shortest, coverage) for t in texts.to_pylist()], kind)
+        return pa.array([items.matches(t or "", shortest, coverage) for t in each_value(texts)], kind)
     return search(text)
 
 

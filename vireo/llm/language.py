@@ -19,6 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vireo.functions.text import each_value
+
 BUCKETS = 1 << 16
 # Documents per language in the training sample, and the most languages that are learned.
 SAMPLE, MOST_LANGUAGES = 800, 200
@@ -110,7 +112,7 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, seen = np.zeros(BUCKETS + 1, np.int64), np.empty(BUCKETS, bool)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
+            for text in each_value(batch.column(0)):
                 seen[:] = False
                 seen[letter_runs(text or "")] = True
                 total[:-1] += seen
@@ -145,7 +147,7 @@ def train(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     @F.arrow_udf("binary")
     def runs(texts: pa.Array) -> pa.Array:
-        counted = (np.unique(letter_runs(t or ""), return_counts=True) for t in texts.to_pylist())
+        counted = (np.unique(letter_runs(t or ""), return_counts=True) for t in each_value(texts))
         return pa.array([f.astype("<u2").tobytes() + (n / n.sum()).astype("<f4").tobytes() if f.size else b"" for f, n in counted],
                         pa.binary())
 
@@ -174,7 +176,7 @@ def identify(text: Column, model: Broadcast) -> Column:
 
     @F.arrow_udf("lang string, score double")
     def predicted(texts: pa.Array) -> pa.Array:
-        return pa.array([dict(zip(("lang", "score"), model.value.predict(t))) for t in texts.to_pylist()], kind)
+        return pa.array([dict(zip(("lang", "score"), model.value.predict(t))) for t in each_value(texts)], kind)
     return predicted(text)
 
 
@@ -182,5 +184,5 @@ def has_letters(text: Column) -> Column:
     """Whether a text holds a letter; false for null."""
     @F.arrow_udf("boolean")
     def found(texts: pa.Array) -> pa.Array:
-        return pa.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], pa.bool_())
+        return pa.array([any(map(str.isalpha, t or "")) for t in each_value(texts)], pa.bool_())
     return found(text)

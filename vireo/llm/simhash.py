@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vireo.functions.text import each_value
 from vireo.operators.graph import connected_components
 from vireo.session import reliable
 
@@ -55,7 +56,7 @@ def fingerprint(text: Column, shingle: int = SHINGLE) -> Column:
     """:func:`text_fingerprint` as a column; a null text counts as a text without words."""
     @F.arrow_udf("long")
     def hashed(texts: pa.Array) -> pa.Array:
-        return pa.array([text_fingerprint(t or b"", shingle) for t in texts.cast(pa.binary()).to_pylist()], pa.int64())
+        return pa.array([text_fingerprint(t or b"", shingle) for t in each_value(texts.cast(pa.binary()))], pa.int64())
     return hashed(text)
 
 
