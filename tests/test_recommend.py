@@ -180,3 +180,8 @@ def test_weights_and_predictions_in_blocks_equal_plain_python(spark, block_ratin
             want[a, i] = min(5.0, max(0.0, statistics.fmean(table[a].values()) + (sum(w * d for w, d in near) / den if den > 1e-9 else 0.0)))
     found = recommend.user_cf_predict(_train(spark, table), spark.createDataFrame(pairs, "user_id long, item_id long"), block_ratings=block_ratings)
     assert {(r.user_id, r.item_id): r.prediction for r in found.collect()} == pytest.approx(want)
+
+
+def test_factor_models_use_few_blocks():
+    # Every further block gets its own copy of most factors in each iteration.
+    assert [recommend.als_blocks(n) for n in (0, 25_000, 2_500_000, 5_000_000, 15_000_000)] == [2, 2, 2, 2, 3]

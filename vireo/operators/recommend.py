@@ -220,9 +220,10 @@ class IndexedRatings:
     blocks: int
 
 
-# Ratings per ALS block: blocks grow with the data instead of a fixed count, so
-# small inputs do not pay for idle blocks and large ones keep tasks bounded.
-RATINGS_PER_BLOCK = 500_000
+# Ratings per ALS block (12 bytes each): blocks grow with the data instead of a fixed
+# count, so tasks stay bounded.  In every iteration the factors of a user go to each
+# block with an item of theirs, so many small blocks would multiply what is shuffled.
+RATINGS_PER_BLOCK = 5_000_000
 
 
 def als_blocks(n_ratings: int) -> int:
