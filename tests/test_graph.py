@@ -6,6 +6,7 @@ import collections
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from vireo.operators import graph
@@ -223,3 +224,29 @@ def test_hubs_and_separate_parts_of_a_graph(spark):
 def test_shortest_paths_of_a_graph_that_tasks_can_hold_need_no_joins(spark):
     plan = graph.shortest_paths(_edges(spark, EXAMPLE))._jdf.queryExecution().optimizedPlan().toString()
     assert "MapInArrow" in plan and "Join" not in plan and "Union" not in plan
+
+
+def credits(edges):
+    vertices, ends = np.unique(np.array(edges).T, return_inverse=True)
+    src, dst = ends.reshape(2, -1)
+    found = graph.edge_credits(src, dst, vertices.size, np.array_split(np.arange(vertices.size), 3))
+    return dict(zip(edges, found))
+
+
+@pytest.mark.parametrize("exact,at_once", [(1 << 24, 1 << 20), (1, 2)])
+def test_credits_of_near_and_distant_vertices(monkeypatch, exact, at_once):
+    monkeypatch.setattr(graph, "EXACT_SINGLE", exact)
+    monkeypatch.setattr(graph, "NEAR_AT_ONCE", at_once)
+    # Random parts, two of them linked by a long chain, and a ring.
+    far = [(a + 100, b + 100) for a, b in random_graph(12, 30, 0.1)]
+    edges = sorted({*random_graph(11, 40, 0.06), *far, (1, 50), *((v, v + 1) for v in range(50, 59)), (59, 101),
+                    *((v, v + 1) for v in range(200, 211)), (200, 211)})
+    assert credits(edges) == pytest.approx(brandes(edges)[0])
+
+
+def test_vertices_two_edges_apart_need_no_search_of_the_whole_graph(monkeypatch):
+    edges = [(0, v) for v in range(1, 60)] + [(v, v + 1) for v in range(1, 59)]
+    looked_up, sums = [], graph.neighbour_sums
+    monkeypatch.setattr(graph, "neighbour_sums", lambda *a: looked_up.append(a[3].size) or sums(*a))
+    assert credits(edges) == pytest.approx(brandes(edges)[0])
+    assert sum(looked_up) == 0
